@@ -113,18 +113,42 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     local session without that setting gets a private temporary folder, which is then also
     registered as its checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="starledger-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     base = base.rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder; set from ``spark.checkpoint.dir`` when needed.
+
+    Only a local session without any setting gets a private temporary folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="starledger-")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a multi-pass algorithm reads the same intermediate table several times:
+    the table is computed once, its lineage is cut (a lost executor re-reads the files
+    instead of recomputing the whole plan), and later plans stay small.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
