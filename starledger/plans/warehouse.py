@@ -58,6 +58,10 @@ class Warehouse:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def use_table(self, name: str, df: DataFrame) -> None:
+        """Serve model ``name`` from a written table instead of recomputing it from the extracts."""
+        self.__dict__[name] = df
+
     # staging
     @cached_property
     def stg_companies(self) -> DataFrame:
