@@ -118,6 +118,25 @@ def read_metrics(spark: SparkSession, target: str) -> dict:
 
 
 
+def apply_date_batches(fact: DataFrame, fact_path: str, batches: list[str]) -> None:
+    """Replace the rows of the given date batches (``YYYYMMDD`` or ``none``) in the fact table.
+
+    Dynamic partition overwrite replaces exactly the partitions written, so applying a
+    batch twice leaves the table as applying it once.
+    """
+    keys = [int(b) for b in batches if b != "none"]
+    cond = F.col("txn_date_key").isin(keys) if keys else F.lit(False)
+    if "none" in batches:
+        cond = cond | F.col("txn_date_key").isNull()
+    (
+        fact.where(cond)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("txn_date_key")
+        .parquet(fact_path)
+    )
+
+
 def incremental_inventory_fact(
     spark: SparkSession, folder: str, target: str | None = None, dates_per_write: int = 120,
     max_writes: int | None = None,
@@ -125,40 +144,27 @@ def incremental_inventory_fact(
     """Maintain the inventory fact one reporting date at a time; resumable and replay-safe.
 
     The fact table is partitioned by ``txn_date_key`` (NULL timestamps form their own
-    partition) and each write replaces exactly the partitions of the dates it carries
-    (dynamic partition overwrite), so a replayed date leaves the table unchanged. After a
-    write commits, its dates are recorded in ``_progress``; a restarted run skips them.
-    ``dates_per_write`` groups several date batches into one write to save scans;
-    ``max_writes`` stops early (to simulate an interruption).
+    partition) and each write replaces exactly the partitions of the dates it carries,
+    so a replayed date leaves the table unchanged. After a write commits, its dates are
+    recorded in ``_progress``; a restarted run skips them. ``dates_per_write`` groups
+    several date batches into one write to save scans of the extract; ``max_writes``
+    stops early (an interruption).
     """
     target = target or work_folder(spark, "incremental-fact")
     fact_path, progress_path = f"{target}/fact", f"{target}/_progress"
-    wh = Warehouse(spark, folder)
-    fact = wh.fct_inventory_cost
+    fact = Warehouse(spark, folder).fct_inventory_cost
     columns = fact.columns
-    pending_keys = [r[0] for r in fact.select("txn_date_key").distinct().collect()]
+    all_batches = {_batch_name(r[0]) for r in fact.select("txn_date_key").distinct().collect()}
     done = set()
     if _exists(spark, progress_path):
         done = {r[0] for r in spark.read.parquet(progress_path).select("batch").collect()}
-    batches = sorted((_batch_name(k) for k in pending_keys if _batch_name(k) not in done))
-    writes = 0
-    for start in range(0, len(batches), dates_per_write):
-        if max_writes is not None and writes >= max_writes:
+    pending = sorted(all_batches - done)
+    for i, start in enumerate(range(0, len(pending), dates_per_write)):
+        if max_writes is not None and i >= max_writes:
             break
-        chunk = batches[start : start + dates_per_write]
-        keys = [int(b) for b in chunk if b != "none"]
-        cond = F.col("txn_date_key").isin(keys) if keys else F.lit(False)
-        if "none" in chunk:
-            cond = cond | F.col("txn_date_key").isNull()
-        (
-            fact.where(cond)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("txn_date_key")
-            .parquet(fact_path)
-        )
+        chunk = pending[start : start + dates_per_write]
+        apply_date_batches(fact, fact_path, chunk)
         spark.createDataFrame([(b,) for b in chunk], "batch string").write.mode("append").parquet(progress_path)
-        writes += 1
     return spark.read.parquet(fact_path).select(*columns)
 
 
