@@ -10,9 +10,10 @@ operator here is exact but only ever ranks a narrow band of each group:
 3. Only the values inside the bracket (about 4 n / accuracy per group) are ranked with a
    window; the wanted ranks are read off and interpolated.
 
-Groups whose bracket does not hold the wanted ranks (not expected, since the sketch's
-error bound is deterministic) fall back to Spark's exact ``percentile`` for those groups
-only. All steps are aggregates and joins, so the whole computation stays one lazy plan.
+A group whose bracket does not hold the wanted ranks (not expected, since the sketch's
+error bound is deterministic) has its bracket widened to all of its values, so the result
+is exact in every case. All steps are aggregates and joins: the computation stays one
+lazy plan.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def group_quantile(
     value: str,
     q: float,
     out: str = "quantile",
-    accuracy: int = 10_000,
+    accuracy: int = 2_000,
 ) -> DataFrame:
     """Exact ``q`` quantile of ``value`` per group, by linear interpolation between ranks.
 
@@ -43,6 +44,9 @@ def group_quantile(
     v[floor p] + (p - floor p) (v[floor p + 1] - v[floor p]) (numpy's default, and SQL's
     ``quantile_cont``). NULL values are ignored; groups without values are absent.
     Returns the keys, ``out`` and ``<out>_n`` (the number of values).
+
+    ``accuracy`` trades sketch size for band size: the band ranked per group holds about
+    4 n / accuracy values.
     """
     keys = list(keys)
     if not 0.0 <= q <= 1.0:
@@ -73,17 +77,21 @@ def group_quantile(
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.count_if(in_band).alias("_inband"),
     )
-    checked = _join_groups(sketch, tally, keys).withColumn(
-        "_ok",
-        (F.col("_below") <= F.col("_k0")) & (F.col("_below") + F.col("_inband") > F.col("_k1")),
+    # a group whose bracket misses a wanted rank ranks all of its values instead
+    ok = (F.col("_below") <= F.col("_k0")) & (F.col("_below") + F.col("_inband") > F.col("_k1"))
+    checked = _join_groups(sketch, tally, keys).select(
+        *keys, "_n", "_k0", "_k1", "_frac",
+        F.when(ok, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
+        F.when(ok, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
+        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
+    )
+    band = _join_groups(vals, checked, keys).where(
+        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
-
-    band = tagged.where(in_band).select(*keys, "_v")
-    band = _join_groups(band, checked.where("_ok").select(*keys, "_n", "_below", "_k0", "_k1", "_frac"), keys)
     order = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
     ranked = band.withColumn("_r", F.row_number().over(order) - 1 + F.col("_below"))
     picked = ranked.where((F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k1")))
-    exact = (picked.groupBy(*keys, "_frac", "_n") if keys else picked.groupBy("_frac", "_n")).agg(
+    return (picked.groupBy(*keys, "_frac", "_n") if keys else picked.groupBy("_frac", "_n")).agg(
         F.max(F.when(F.col("_r") == F.col("_k0"), F.col("_v"))).alias("_v0"),
         F.max(F.when(F.col("_r") == F.col("_k1"), F.col("_v"))).alias("_v1"),
     ).select(
@@ -91,13 +99,3 @@ def group_quantile(
         (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias(out),
         F.col("_n").alias(f"{out}_n"),
     )
-
-    bad = checked.where(~F.col("_ok")).select(*keys)
-    fallback_rows = _join_groups(vals, bad, keys)
-    fallback = (fallback_rows.groupBy(*keys) if keys else fallback_rows.groupBy()).agg(
-        F.percentile("_v", q).alias(out), F.count(F.lit(1)).alias(f"{out}_n")
-    )
-    if not keys:
-        # a global aggregate always yields one row; keep it only when there were values
-        fallback = fallback.where(F.col(f"{out}_n") > 0)
-    return exact.unionByName(fallback)

@@ -20,6 +20,7 @@ from starledger.plans.checks import quality_suite
 from starledger.plans.warehouse import MODELS, Warehouse
 from starledger.sources.extracts import (
     check_schema,
+    checkpoint,
     list_extracts,
     work_folder,
     write_table,
@@ -99,7 +100,9 @@ def detect_row_anomalies(
     """
     target = target or work_folder(spark, "row-anomalies")
     rows = A.labelled_features(Warehouse(spark, folder))
-    scored = with_contamination_flag(A.forest_scores(rows), "anomaly_score", contamination)
+    # scoring runs once; the flag's exact quantile then reads the written scores
+    scores = checkpoint(A.forest_scores(rows))
+    scored = with_contamination_flag(scores, "anomaly_score", contamination)
     write_table(scored, f"{target}/scored")
     scored = spark.read.parquet(f"{target}/scored")
     curve = E.pr_curve(scored, "anomaly_score", A.is_class(A.PRICE, A.QUANTITY))
