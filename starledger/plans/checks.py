@@ -368,3 +368,8 @@ CHECK_VARIANCE_NULL_SQL = WAREHOUSE_SQL + """
 SELECT company_key, production_order, operation_seq, hours_variance_pct
 FROM fct_labour_variance WHERE has_actual_booking = 0 AND hours_variance_pct IS NOT NULL
 """
+
+
+def quality_suite_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared check of the warehouse graded PASS, WARN or ERROR in one run."""
+    return quality_suite(Warehouse(spark, folder))
