@@ -205,7 +205,7 @@ def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
 
 PROVE_GRAIN_SQL = """

@@ -231,7 +231,7 @@ def check_no_epoch_keys_frame(wh: Warehouse) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
 
 

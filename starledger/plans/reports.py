@@ -112,7 +112,7 @@ def employee_day_overbooking(spark: SparkSession, folder: str, limit: float = 24
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
 
 LABOUR_BY_MODULE_PERIOD_SQL = WAREHOUSE_SQL + """

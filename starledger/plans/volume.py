@@ -48,7 +48,7 @@ def ordered_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
 
 SCORED_DAILY_VOLUME_CTES = WAREHOUSE_SQL + """

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet files and compare bags of rows."""
+"""Comparison helpers: run equivalent SQL in DuckDB over the same Parquet files and compare bags of rows."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def same_bag(actual: list[tuple], expected: list[tuple], rel: float = 1e-9, abs_
 
 
 def assert_matches_sql(df, folder: str, sql: str, **tol) -> None:
-    """Compare a Spark DataFrame with reference SQL run by DuckDB; column names must agree."""
+    """Compare a Spark DataFrame with equivalent SQL run by DuckDB; column names must agree."""
     cols, expected = duck(folder, sql)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
     same_bag([tuple(r) for r in df.collect()], expected, **tol)

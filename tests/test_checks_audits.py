@@ -1,4 +1,4 @@
-"""Checks, audits and reports against their reference SQL, plus hand-made failing cases."""
+"""Checks, audits and reports against their equivalent SQL, plus hand-made failing cases."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_query_matches_reference_sql(spark, request, which, query, sql):
+def test_query_matches_equivalent_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_matches_sql(query(spark, folder), folder, sql, rel=1e-7)
 

@@ -1,4 +1,4 @@
-"""Volume monitor, live monitor and defect injection: reference SQL, pandas and planted incidents."""
+"""Volume monitor, live monitor and defect injection: equivalent SQL, pandas and planted incidents."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_volume_queries_match_reference_sql(spark, sf001, query, sql):
+def test_volume_queries_match_equivalent_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql, rel=1e-9)
 
 
