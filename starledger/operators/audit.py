@@ -67,22 +67,23 @@ def prove_grain(raw_txn: DataFrame) -> DataFrame:
     return counts.select(*_grain_figures(n, d, t), verdict.alias("verdict"))
 
 
-def approx_grain_counts(raw_txn: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Grain proof with HyperLogLog++ distinct counts: one cheap pass, no shuffle of rows.
+def approx_grain_counts(raw_txn: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Grain proof with HyperLogLog sketches: one pass, no shuffle of rows.
 
-    Tuples with a NULL part are skipped, as in the exact proof.
+    ``lg_k`` = 16 gives a relative standard error of about 0.4%. The sketches are compact
+    binaries, so per-load sketches could also be merged across loads. Tuples with a NULL
+    part are skipped, as in the exact proof.
     """
     base, day, ts = grain_keys(raw_txn)
-    parts = base + [ts]
     complete = None
-    for p in parts:
+    for p in base + [ts]:
         complete = p.isNotNull() if complete is None else complete & p.isNotNull()
     day_key = F.when(complete, F.xxhash64(*base, day))
     ts_key = F.when(complete, F.xxhash64(*base, ts))
     counts = raw_txn.agg(
         F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct(day_key, rsd).alias("d"),
-        F.approx_count_distinct(ts_key, rsd).alias("t"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(day_key, lg_k)).alias("d"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(ts_key, lg_k)).alias("t"),
     )
     return counts.select(*_grain_figures(F.col("n"), F.col("d"), F.col("t")))
 
