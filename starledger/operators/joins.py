@@ -54,10 +54,11 @@ def lookup_dimension(
     """
     out_key = out_key or key
     dim_cols = [d for _, d in on]
-    lookup = dim.select(
-        *[F.col(d).alias(f"_lk_{i}") for i, d in enumerate(dim_cols)],
-        F.col(key).alias("_lk_key"),
-    ).distinct()
+    # one row per natural key (the key is a function of it), so the lookup can never
+    # multiply fact rows, and Catalyst can drop the join when no query uses its output
+    lookup = dim.groupBy(*[F.col(d).alias(f"_lk_{i}") for i, d in enumerate(dim_cols)]).agg(
+        F.min(key).alias("_lk_key")
+    )
     if broadcast:
         lookup = F.broadcast(lookup)
     cond = None
