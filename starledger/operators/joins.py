@@ -109,11 +109,15 @@ def star_join(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str])
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate (global bounds, a threshold) to every row.
 
-    The one-row side is broadcast through an equi-join on a constant, so its size is
-    bounded by construction and the large side is never shuffled.
+    The aggregate becomes a scalar subquery: Spark runs it once and uses its values as
+    literals, so the large side is neither shuffled nor joined. An empty ``one_row``
+    gives NULL values.
     """
-    single = one_row.withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(single), "_one").drop("_one")
+    names = one_row.columns
+    packed = one_row.select(F.struct(*names).alias("_scalars")).scalar()
+    return df.withColumn("_scalars", packed).select(
+        *[F.col(c) for c in df.columns], *[F.col("_scalars")[c].alias(c) for c in names]
+    )
 
 
 def densify(counts: DataFrame, entity: str, day: str, value: str) -> DataFrame:
