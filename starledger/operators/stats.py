@@ -7,8 +7,8 @@ operator here is exact but only ever ranks a narrow band of each group:
 1. A mergeable sketch (``percentile_approx``, rank error at most n / accuracy) gives two
    values per group that bracket the wanted ranks.
 2. One aggregate counts, per group, the values below the bracket and inside it.
-3. Only the values inside the bracket (about 4 n / accuracy per group) are ranked with a
-   window; the wanted ranks are read off and interpolated.
+3. Only the values inside the bracket (about 4 n / accuracy per group) are ranked, piece
+   by piece between further sketch points; the wanted ranks are read off and interpolated.
 
 A group whose bracket does not hold the wanted ranks (not expected, since the sketch's
 error bound is deterministic) has its bracket widened to all of its values, so the result
@@ -37,6 +37,7 @@ def group_quantile(
     q: float,
     out: str = "quantile",
     accuracy: int = 2_000,
+    pieces: int = 64,
 ) -> DataFrame:
     """Exact ``q`` quantile of ``value`` per group, by linear interpolation between ranks.
 
@@ -46,7 +47,10 @@ def group_quantile(
     Returns the keys, ``out`` and ``<out>_n`` (the number of values).
 
     ``accuracy`` trades sketch size for band size: the band ranked per group holds about
-    4 n / accuracy values.
+    4 n / accuracy values. The band is cut at ``pieces - 1`` further sketch points and
+    ranked piece by piece in parallel, after the pieces' counts give each piece's offset,
+    so even a global quantile over the whole table ranks only 4 n / (accuracy x pieces)
+    values per task.
     """
     keys = list(keys)
     if not 0.0 <= q <= 1.0:
@@ -55,7 +59,8 @@ def group_quantile(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
     slack = 2.0 / accuracy
-    bounds = [max(0.0, q - slack), min(1.0, q + slack)]
+    lo_q, hi_q = max(0.0, q - slack), min(1.0, q + slack)
+    bounds = [lo_q + (hi_q - lo_q) * i / pieces for i in range(pieces + 1)]
     group = vals.groupBy(*keys) if keys else vals.groupBy()
     sketch = group.agg(
         F.count(F.lit(1)).alias("_n"),
@@ -66,7 +71,8 @@ def group_quantile(
         *keys,
         "_n",
         F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
+        F.col("_b")[pieces].alias("_hi"),
+        F.slice("_b", 2, pieces - 1).alias("_cuts"),
         F.floor(pos).cast("long").alias("_k0"),
         F.least(F.floor(pos) + 1, F.col("_n") - 1).cast("long").alias("_k1"),
         (pos - F.floor(pos)).alias("_frac"),
@@ -80,16 +86,24 @@ def group_quantile(
     # a group whose bracket misses a wanted rank ranks all of its values instead
     ok = (F.col("_below") <= F.col("_k0")) & (F.col("_below") + F.col("_inband") > F.col("_k1"))
     checked = _join_groups(sketch, tally, keys).select(
-        *keys, "_n", "_k0", "_k1", "_frac",
+        *keys, "_n", "_k0", "_k1", "_frac", "_cuts",
         F.when(ok, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
         F.when(ok, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
         F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
     band = _join_groups(vals, checked, keys).where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    ).withColumn("_piece", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).drop("_cuts")
+    # rows of earlier pieces of the same group: a running total over a few dozen rows per group
+    sizes = band.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_piece").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = sizes.select(*keys, "_piece", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_piece").orderBy("_v")
+    ranked = band.join(offsets, [*keys, "_piece"]).withColumn(
+        "_r", F.row_number().over(within) - 1 + F.col("_below") + F.col("_offset")
     )
-    order = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
-    ranked = band.withColumn("_r", F.row_number().over(order) - 1 + F.col("_below"))
     picked = ranked.where((F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k1")))
     return (picked.groupBy(*keys, "_frac", "_n") if keys else picked.groupBy("_frac", "_n")).agg(
         F.max(F.when(F.col("_r") == F.col("_k0"), F.col("_v"))).alias("_v0"),
