@@ -16,7 +16,7 @@ from starledger.operators.forest import fit_isolation_forest, score_isolation_fo
 from starledger.operators.joins import attach_scalars
 from starledger.operators.stats import group_quantile
 from starledger.plans.warehouse import Warehouse
-from starledger.sources.extracts import checkpoint
+from starledger.sources.extracts import checkpoint, work_folder, write_document, write_table
 
 KEY_COLUMNS = ID_COLUMNS + ["quantity", "unit_cost"]
 LABELLED_COLUMNS = ID_COLUMNS + [
@@ -178,10 +178,17 @@ def detector_comparison(rows: DataFrame, score: str, k: int = 20, contamination:
     return out
 
 
-def compare_detectors(spark: SparkSession, folder: str) -> DataFrame:
-    """One table of every detector against every defect class (stand-in score)."""
+def compare_detectors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One table of every detector against every defect class (stand-in score).
+
+    The comparison is written as a table and as one JSON metrics document under ``target``.
+    """
+    target = target or work_folder(spark, "detector-comparison")
     rows = with_stand_in_score(labelled_features(Warehouse(spark, folder)))
-    return detector_comparison(rows, "score")
+    write_table(detector_comparison(rows, "score"), f"{target}/comparison")
+    comparison = spark.read.parquet(f"{target}/comparison")
+    write_document(comparison, f"{target}/metrics", "detectors")
+    return comparison
 
 
 def class_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators import evaluate as E
 from starledger.operators.evaluate import with_contamination_flag
+from starledger.operators.joins import attach_scalars
 from starledger.plans import anomalies as A
 from starledger.plans.checks import quality_suite
 from starledger.plans.warehouse import MODELS, Warehouse
@@ -110,7 +111,7 @@ def detect_row_anomalies(
     metrics = A.detector_comparison(scored, "anomaly_score", contamination=contamination)
     ap = E.average_precision(scored, "anomaly_score", A.is_class(A.PRICE))
     document = metrics.agg(F.collect_list(F.struct(*metrics.columns)).alias("detectors"))
-    document = A.attach_scalars(document, ap).select(F.to_json(F.struct("detectors", "positives", "average_precision")))
+    document = attach_scalars(document, ap).select(F.to_json(F.struct("detectors", "positives", "average_precision")))
     document.coalesce(1).write.mode("overwrite").text(f"{target}/metrics")
     return scored.select(*SCORED_COLUMNS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starledger.operators import volume as V
 from starledger.plans.models import WAREHOUSE_SQL
 from starledger.plans.warehouse import Warehouse
+from starledger.sources.extracts import work_folder, write_table
 
 SCORED_COLUMNS = [
     "company_key", "company_name", "txn_date", "row_count", "expected", "poisson_residual", "robust_z",
@@ -23,9 +24,17 @@ def scored_daily_volume(wh: Warehouse, window: int = 28, threshold: float = 5.0)
     return scored.join(F.broadcast(names), "company_key").select(*SCORED_COLUMNS)
 
 
-def monitor_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Per company and day: count, rolling expectation, Poisson residual, robust z and direction."""
-    return scored_daily_volume(Warehouse(spark, folder))
+def monitor_daily_volume(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Per company and day: count, rolling expectation, Poisson residual, robust z and direction.
+
+    Writes the scored series to ``<target>/daily`` and the flagged days, in date order, to
+    ``<target>/alerts``; returns the written series.
+    """
+    target = target or work_folder(spark, "volume-monitor")
+    write_table(scored_daily_volume(Warehouse(spark, folder)), f"{target}/daily")
+    daily = spark.read.parquet(f"{target}/daily")
+    write_table(V.ordered_alerts(daily), f"{target}/alerts")
+    return daily
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,6 +106,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return int(obs.get["rows"])
 
 
+def write_document(df: DataFrame, path: str, field: str = "rows") -> None:
+    """Write all rows of a small result (a metrics table) as one JSON document.
+
+    The rows are gathered by one ``collect_list`` aggregate; callers pass results whose
+    size is fixed by their definition (a few detector rows), never data-sized tables.
+    """
+    doc = df.agg(F.to_json(F.struct(F.collect_list(F.struct(*df.columns)).alias(field))).alias("json"))
+    doc.coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_document(spark: SparkSession, path: str) -> str:
+    """The JSON text written by ``write_document``."""
+    return spark.read.text(path).first()[0]
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for a job's outputs, under the session's shared checkpoint folder.
 
