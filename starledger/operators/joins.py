@@ -67,12 +67,11 @@ def lookup_dimension(
         part = f_col == lookup[f"_lk_{i}"]
         cond = part if cond is None else cond & part
     joined = fact.join(lookup, cond, "left")
-    cols = [F.col("_lk_key")]
     if unresolved_flag:
         joined = joined.withColumn(
             unresolved_flag, F.when(F.col("_lk_key").isNull(), 1).otherwise(0).cast("int")
         )
-    joined = joined.withColumn(out_key, resolve_key(cols[0], unknown_key))
+    joined = joined.withColumn(out_key, resolve_key("_lk_key", unknown_key))
     return joined.drop(*[f"_lk_{i}" for i in range(len(dim_cols))], "_lk_key")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import evaluate as E
+from starledger.operators.audit import class_profile as class_profile_of
 from starledger.operators.features import FEATURE_COLUMNS, ID_COLUMNS, attach_labels as attach, build_features
 from starledger.operators.forest import fit_isolation_forest, score_isolation_forest
 from starledger.operators.joins import attach_scalars
@@ -197,12 +198,7 @@ def class_profile(spark: SparkSession, folder: str) -> DataFrame:
     med = group_quantile(rows, ["defect_type"], "unit_cost_ratio_to_item", 0.5, out="median_ratio").select(
         "defect_type", "median_ratio"
     )
-    agg = rows.groupBy("defect_type").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("unit_cost_ratio_to_item").alias("mean_ratio"),
-        F.max("unit_cost_ratio_to_item").alias("max_ratio"),
-    )
-    return agg.join(med, "defect_type", "left").select("defect_type", "rows", "mean_ratio", "median_ratio", "max_ratio")
+    return class_profile_of(rows, "defect_type", "unit_cost_ratio_to_item", med)
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from starledger.operators import quality as Q
 from starledger.plans import audits as A
