@@ -69,33 +69,58 @@ GRAINS = [
 
 FUTURE_CHECK_NOW = dt.datetime(2024, 12, 31, 0, 0, 0)
 
+# Further declarations graded by the full suite (the check queries above report the
+# subsets named in their own descriptions).
+SUITE_NOT_NULL = {
+    **NOT_NULL,
+    "item_master": ["item_code"],
+    "dim_item": ["item_key", "item_code"],
+    "dim_warehouse": ["warehouse_key"],
+    "dim_cost_component": ["cost_component_key"],
+    "dim_service_module": ["service_module_key", "service_module_code"],
+    "dim_date": ["date_key", "calendar_date"],
+    "fct_lead_time": ["work_order_key", "company_key", "service_module_key"],
+    "fct_labour_variance": ["labour_variance_key", "company_key", "planned_hours"],
+}
+SUITE_UNIQUE = {**UNIQUE, "fct_labour_variance": ["labour_variance_key"]}
+SUITE_ACCEPTED = {
+    **ACCEPTED,
+    "fct_lead_time": {"is_lead_time_plausible": [0, 1]},
+    "fct_labour_variance": {"has_actual_booking": [0, 1], "is_variance_reliable": [0, 1]},
+}
+SUITE_RELATIONSHIPS = RELATIONSHIPS + [
+    ("fct_lead_time", "company_key", "dim_company", "company_key"),
+    ("fct_lead_time", "service_module_key", "dim_service_module", "service_module_key"),
+    ("fct_labour_variance", "company_key", "dim_company", "company_key"),
+]
+
 
 def _table(wh: Warehouse, name: str) -> DataFrame:
     return wh.raw(name) if not (name.startswith("dim_") or name.startswith("fct_")) else wh.model(name)
 
 
-def not_null_report(wh: Warehouse) -> DataFrame:
-    return Q.with_status(Q.union_all([Q.check_not_null(_table(wh, t), t, cols) for t, cols in NOT_NULL.items()]))
+def not_null_report(wh: Warehouse, spec: dict = NOT_NULL) -> DataFrame:
+    return Q.with_status(Q.union_all([Q.check_not_null(_table(wh, t), t, cols) for t, cols in spec.items()]))
 
 
-def unique_report(wh: Warehouse) -> DataFrame:
+def unique_report(wh: Warehouse, spec: dict = UNIQUE) -> DataFrame:
     return Q.with_status(
-        Q.union_all([Q.check_unique(_table(wh, t), t, c) for t, cols in UNIQUE.items() for c in cols])
+        Q.union_all([Q.check_unique(_table(wh, t), t, c) for t, cols in spec.items() for c in cols])
     )
 
 
-def accepted_values_report(wh: Warehouse) -> DataFrame:
+def accepted_values_report(wh: Warehouse, spec: dict = ACCEPTED) -> DataFrame:
     return Q.with_status(
-        Q.union_all([Q.check_accepted_values(_table(wh, t), t, spec) for t, spec in ACCEPTED.items()])
+        Q.union_all([Q.check_accepted_values(_table(wh, t), t, vals) for t, vals in spec.items()])
     )
 
 
-def relationship_report(wh: Warehouse) -> DataFrame:
+def relationship_report(wh: Warehouse, spec: list = RELATIONSHIPS) -> DataFrame:
     return Q.with_status(
         Q.union_all(
             [
                 Q.check_relationship(_table(wh, t), t, c, _table(wh, p), f, f"{p}.{f}")
-                for t, c, p, f in RELATIONSHIPS
+                for t, c, p, f in spec
             ]
         )
     )
@@ -208,10 +233,10 @@ def quality_suite(wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:
     rng = Q.with_status(Q.check_range(wh.fct_labour_variance, "fct_labour_variance", "planned_hours", 0.0))
     return Q.union_all(
         [
-            named(not_null_report(wh), "not_null"),
-            named(unique_report(wh), "unique"),
-            named(accepted_values_report(wh), "accepted_values"),
-            named(relationship_report(wh).drop("parent"), "relationship"),
+            named(not_null_report(wh, SUITE_NOT_NULL), "not_null"),
+            named(unique_report(wh, SUITE_UNIQUE), "unique"),
+            named(accepted_values_report(wh, SUITE_ACCEPTED), "accepted_values"),
+            named(relationship_report(wh, SUITE_RELATIONSHIPS).drop("parent"), "relationship"),
             named(rng, "range"),
             grain_report(wh),
             *singular_counts,

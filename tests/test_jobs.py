@@ -56,7 +56,7 @@ def test_build_writes_models_with_their_laws(spark, sf001):
     assert counts["dim_item"] == raw("item_master") + 1
     report = {r.check_name: r.status for r in jobs.quality_report(spark, target).collect()}
     assert report["reconciles"] == "PASS" and report["no_epoch_keys"] == "PASS"
-    assert set(report.values()) <= {"PASS", "WARN", "ERROR"} and len(report) == 48
+    assert set(report.values()) <= {"PASS", "WARN", "ERROR"} and len(report) == 70
     again = {r.model: r.row_count for r in jobs.build_warehouse(spark, sf001, target).collect()}
     assert again == counts
 
