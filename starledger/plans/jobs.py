@@ -29,6 +29,12 @@ from starledger.sources.extracts import (
 from starledger.sources.schemas import LABEL_SCHEMAS, RAW_SCHEMAS
 
 COUNT_SCHEMA = "table_name string, row_count bigint"
+FACT_DATE_KEYS = {
+    "fct_inventory_cost": "txn_date_key",
+    "fct_labour_hours": "booked_date_key",
+    "fct_lead_time": "ordered_date_key",
+    "fct_labour_variance": "ordered_date_key",
+}
 
 
 def land_raw_extracts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -62,7 +68,8 @@ def build_warehouse(spark: SparkSession, folder: str, target: str | None = None)
     """Rebuild the star schema from the extracts, then run the quality suite on what was written.
 
     Staging models are registered as temporary views; the six dimensions and four facts
-    are written as tables under ``<target>/marts``, each replaced in full; the graded
+    are written as tables under ``<target>/marts``, each replaced in full, facts built
+    from the dimensions just written and sorted by date within each file; the graded
     check results go to ``<target>/quality``. Returns (model, row_count) of the writes.
     """
     target = target or work_folder(spark, "warehouse")
@@ -76,7 +83,11 @@ def build_warehouse(spark: SparkSession, folder: str, target: str | None = None)
     counts = []
     for name in MODELS:
         path = f"{target}/marts/{name}"
-        counts.append((name, write_table(wh.model(name), path)))
+        df = wh.model(name)
+        if name in FACT_DATE_KEYS:
+            # rows clustered by date inside each file: date filters skip row groups
+            df = df.sortWithinPartitions(FACT_DATE_KEYS[name])
+        counts.append((name, write_table(df, path)))
         wh.use_table(name, spark.read.parquet(path))
     write_table(quality_suite(wh), f"{target}/quality")
     return spark.createDataFrame(counts, "model string, row_count bigint")
