@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.operators.joins import attach_scalars
 
@@ -110,6 +111,47 @@ def check_relationship(
     )
 
 
+def check_relationships(
+    child: DataFrame, table: str, relations: Sequence[tuple[str, DataFrame, str, str]]
+) -> DataFrame:
+    """Several foreign keys of one child table checked in one pass over the child.
+
+    ``relations`` holds (column, parent, parent field, parent name). The child's keys are
+    unpivoted to (column, key) and reduced to distinct keys with their row counts in one
+    aggregate; only those meet the parents' keys in an anti join. Returns one row per
+    relation (table_name, column_name, parent, violations), 0 when nothing is orphaned.
+    """
+    spark = child.sparkSession
+    integral = all(
+        isinstance(child.schema[c].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+        for c, _, _, _ in relations
+    )
+    key_type = "long" if integral else "string"
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast(key_type).alias("_k")) for c, _, _, _ in relations])
+    )
+    tallies = (
+        child.select(pairs.alias("_p"))
+        .select("_p._col", "_p._k")
+        .where(F.col("_k").isNotNull())
+        .groupBy("_col", "_k")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    parents = union_all(
+        [
+            parent.select(F.lit(c).alias("_col"), F.col(field).cast(key_type).alias("_k")).where(F.col("_k").isNotNull())
+            for c, parent, field, _ in relations
+        ]
+    ).distinct()
+    orphans = tallies.join(parents, ["_col", "_k"], "left_anti").groupBy("_col").agg(F.sum("_rows").alias("_v"))
+    spec = spark.createDataFrame(
+        [(table, c, name) for c, _, _, name in relations], "table_name string, column_name string, parent string"
+    )
+    return spec.join(F.broadcast(orphans), spec["column_name"] == orphans["_col"], "left").select(
+        "table_name", "column_name", "parent", F.coalesce(F.col("_v"), F.lit(0)).cast("long").alias("violations")
+    )
+
+
 def with_status(df: DataFrame, warn_above: int = 0, error_above: int | None = 0) -> DataFrame:
     return df.withColumn("status", severity("violations", warn_above, error_above))
 

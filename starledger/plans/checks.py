@@ -116,11 +116,16 @@ def accepted_values_report(wh: Warehouse, spec: dict = ACCEPTED) -> DataFrame:
 
 
 def relationship_report(wh: Warehouse, spec: list = RELATIONSHIPS) -> DataFrame:
+    """All foreign-key checks, one pass over each child table."""
+    children = list(dict.fromkeys(t for t, _, _, _ in spec))
     return Q.with_status(
         Q.union_all(
             [
-                Q.check_relationship(_table(wh, t), t, c, _table(wh, p), f, f"{p}.{f}")
-                for t, c, p, f in spec
+                Q.check_relationships(
+                    _table(wh, child), child,
+                    [(c, _table(wh, p), f, f"{p}.{f}") for t, c, p, f in spec if t == child],
+                )
+                for child in children
             ]
         )
     )
