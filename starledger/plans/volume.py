@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import volume as V
+from starledger.operators.joins import attach_scalars
 from starledger.plans.models import WAREHOUSE_SQL
 from starledger.plans.warehouse import Warehouse
 from starledger.sources.extracts import work_folder, write_table
@@ -56,6 +57,29 @@ def ordered_alerts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def freshness(fact: DataFrame, dim_company: DataFrame) -> DataFrame:
+    """Per known company: first and last reporting date of live rows and the lag behind the newest."""
+    live = fact.where((F.col("is_deleted") == 0) & F.col("txn_timestamp").isNotNull())
+    per = live.groupBy("company_key").agg(
+        F.min(F.to_date("txn_timestamp")).alias("first_date"),
+        F.max(F.to_date("txn_timestamp")).alias("last_date"),
+        F.count(F.lit(1)).alias("live_rows"),
+    )
+    names = dim_company.select("company_key", "company_name")
+    per = per.join(F.broadcast(names), "company_key")
+    newest = per.agg(F.max("last_date").alias("_newest"))
+    return attach_scalars(per, newest).select(
+        "company_key", "company_name", "first_date", "last_date",
+        F.datediff("_newest", "last_date").alias("days_behind"), "live_rows",
+    )
+
+
+def extract_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which companies' extracts stop early: last live transaction date and days behind the newest."""
+    wh = Warehouse(spark, folder)
+    return freshness(wh.fct_inventory_cost, wh.dim_company)
+
+
 # ---------------------------------------------------------------------------------------
 # Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
@@ -132,3 +156,18 @@ SELECT CAST(row_number() OVER (ORDER BY txn_date, company_key) AS INTEGER) AS al
            AS is_largest_spike
 FROM alerts
 """
+
+EXTRACT_FRESHNESS_SQL = WAREHOUSE_SQL + """
+, per AS (
+    SELECT f.company_key, d.company_name,
+           MIN(CAST(f.txn_timestamp AS DATE)) AS first_date, MAX(CAST(f.txn_timestamp AS DATE)) AS last_date,
+           COUNT(*) AS live_rows
+    FROM fct_inventory_cost f JOIN dim_company d ON f.company_key = d.company_key
+    WHERE f.is_deleted = 0 AND f.txn_timestamp IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT company_key, company_name, first_date, last_date,
+       CAST(date_diff('day', last_date, (SELECT MAX(last_date) FROM per)) AS INTEGER) AS days_behind,
+       live_rows
+FROM per
+"""

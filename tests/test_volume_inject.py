@@ -23,6 +23,7 @@ CASES = [
     (VQ.threshold_sweep, VQ.THRESHOLD_SWEEP_SQL),
     (VQ.incident_summary, VQ.INCIDENT_SUMMARY_SQL),
     (VQ.ordered_alerts, VQ.ORDERED_ALERTS_SQL),
+    (VQ.extract_freshness, VQ.EXTRACT_FRESHNESS_SQL),
 ]
 
 
@@ -134,3 +135,12 @@ def test_volume_incidents_outage_and_copies(spark, sf001):
     day = (src.company_code == 300) & (src.txn_timestamp.dt.date == dt.date(2024, 10, 1))
     removed = ((src.company_code == 100) & (src.txn_timestamp >= "2024-03-04") & (src.txn_timestamp < "2024-03-07")).sum()
     assert len(out) == len(src) - removed + 5 * day.sum()
+
+
+def test_freshness_shows_a_company_that_stopped_sending(spark, sf001):
+    raw = read_extract(spark, sf001, "inventory_cost_txn")
+    cut = raw.where(~((F.col("company_code") == 500) & (F.col("txn_timestamp") >= "2025-05-01")))
+    wh = Warehouse(spark, sf001, tables={"inventory_cost_txn": cut})
+    rows = {r.company_key: r for r in VQ.freshness(wh.fct_inventory_cost, wh.dim_company).collect()}
+    assert rows[500].days_behind > 30
+    assert min(r.days_behind for r in rows.values()) == 0
