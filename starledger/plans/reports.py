@@ -111,6 +111,33 @@ def employee_day_overbooking(spark: SparkSession, folder: str, limit: float = 24
     )
 
 
+def labour_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked manufacturing hours per work centre and ISO week against the centre's capacity.
+
+    Live module-3 bookings with a time and a work centre, summed per company, centre and
+    week (Monday start); the work-centre master (fixed size, broadcast) supplies the
+    weekly capacity. utilisation_pct is NULL for centres missing from the master.
+    """
+    wh = Warehouse(spark, folder)
+    live = wh.fct_labour_hours.where(
+        (F.col("is_deleted") == 0) & (F.col("service_module_key") == 3)
+        & F.col("booked_at").isNotNull() & F.col("work_centre_code").isNotNull()
+    )
+    weekly = live.groupBy(
+        "company_key", "work_centre_code", F.to_date(F.date_trunc("week", "booked_at")).alias("week_start")
+    ).agg(F.sum("work_hours").alias("_hours"), F.count(F.lit(1)).alias("bookings"))
+    capacity = wh.stg_work_centres.groupBy("company_key", "work_centre_code").agg(
+        F.max("capacity_hours_per_week").alias("capacity_hours")
+    )
+    joined = weekly.join(F.broadcast(capacity), ["company_key", "work_centre_code"], "left")
+    return joined.select(
+        "company_key", "work_centre_code", "week_start",
+        round_to("_hours", 4).alias("booked_hours"), "capacity_hours",
+        round_to(safe_divide(F.col("_hours") * 100.0, "capacity_hours"), 2).alias("utilisation_pct"),
+        "bookings",
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
@@ -173,3 +200,21 @@ SELECT company_key, employee_code, booked_date_key, round(SUM(work_hours), 4) AS
 FROM fct_labour_hours WHERE is_deleted = 0 AND booked_date_key IS NOT NULL
 GROUP BY 1, 2, 3 HAVING SUM(work_hours) > 24
 """
+
+LABOUR_UTILISATION_SQL = WAREHOUSE_SQL + """
+, weekly AS (
+    SELECT company_key, work_centre_code, CAST(date_trunc('week', booked_at) AS DATE) AS week_start,
+           SUM(work_hours) AS hours, COUNT(*) AS bookings
+    FROM fct_labour_hours
+    WHERE is_deleted = 0 AND service_module_key = 3 AND booked_at IS NOT NULL AND work_centre_code IS NOT NULL
+    GROUP BY 1, 2, 3
+), capacity AS (
+    SELECT company_key, work_centre_code, MAX(capacity_hours_per_week) AS capacity_hours
+    FROM stg_work_centres GROUP BY 1, 2
+)
+SELECT w.company_key, w.work_centre_code, w.week_start, round(w.hours, 4) AS booked_hours,
+       c.capacity_hours,
+       round(CASE WHEN c.capacity_hours <> 0 THEN w.hours * 100.0 / c.capacity_hours END, 2) AS utilisation_pct,
+       w.bookings
+FROM weekly w LEFT JOIN capacity c USING (company_key, work_centre_code)
+"""

@@ -40,6 +40,7 @@ CASES = [
     (R.variance_by_work_centre, R.VARIANCE_BY_WORK_CENTRE_SQL),
     (R.spend_by_family_component, R.SPEND_BY_FAMILY_COMPONENT_SQL),
     (R.employee_day_overbooking, R.EMPLOYEE_DAY_OVERBOOKING_SQL),
+    (R.labour_utilisation, R.LABOUR_UTILISATION_SQL),
 ]
 
 
