@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import round_to, safe_divide
+from starledger.operators.stats import group_quantile
 from starledger.plans.models import WAREHOUSE_SQL
 from starledger.plans.warehouse import Warehouse
 
@@ -138,6 +139,28 @@ def labour_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def item_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item and reporting month: exact median unit cost of live rows against the standard cost.
+
+    Medians come from ``group_quantile``, so an item holding a large share of a month's
+    rows is never gathered into one task; the item dimension is joined after the
+    medians, one row per item and month.
+    """
+    wh = Warehouse(spark, folder)
+    live = wh.fct_inventory_cost.where((F.col("is_deleted") == 0) & F.col("txn_date_key").isNotNull()).select(
+        F.col("source_item_code").alias("item_code"),
+        (F.year("txn_timestamp") * 100 + F.month("txn_timestamp")).cast("int").alias("year_month"),
+        "unit_cost",
+    )
+    med = group_quantile(live, ["item_code", "year_month"], "unit_cost", 0.5, out="median_unit_cost")
+    items = wh.dim_item.select("item_code", "standard_cost")
+    return med.join(items, "item_code", "left").select(
+        "item_code", "year_month", "median_unit_cost", "standard_cost",
+        round_to(safe_divide("median_unit_cost", "standard_cost"), 4).alias("ratio_to_standard"),
+        F.col("median_unit_cost_n").alias("priced_rows"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
@@ -218,3 +241,18 @@ SELECT w.company_key, w.work_centre_code, w.week_start, round(w.hours, 4) AS boo
        w.bookings
 FROM weekly w LEFT JOIN capacity c USING (company_key, work_centre_code)
 """
+
+ITEM_PRICE_DRIFT_SQL = WAREHOUSE_SQL + """
+, monthly AS (
+    SELECT source_item_code AS item_code,
+           CAST(year(txn_timestamp) * 100 + month(txn_timestamp) AS INTEGER) AS year_month,
+           quantile_cont(unit_cost, 0.5) AS median_unit_cost, COUNT(unit_cost) AS priced_rows
+    FROM fct_inventory_cost
+    WHERE is_deleted = 0 AND txn_date_key IS NOT NULL AND unit_cost IS NOT NULL AND NOT isnan(unit_cost)
+    GROUP BY 1, 2
+)
+SELECT m.item_code, m.year_month, m.median_unit_cost, i.standard_cost,
+       round(CASE WHEN i.standard_cost <> 0 THEN m.median_unit_cost / i.standard_cost END, 4) AS ratio_to_standard,
+       m.priced_rows
+FROM monthly m LEFT JOIN dim_item i ON m.item_code = i.item_code
+"""

@@ -41,6 +41,7 @@ CASES = [
     (R.spend_by_family_component, R.SPEND_BY_FAMILY_COMPONENT_SQL),
     (R.employee_day_overbooking, R.EMPLOYEE_DAY_OVERBOOKING_SQL),
     (R.labour_utilisation, R.LABOUR_UTILISATION_SQL),
+    (R.item_price_drift, R.ITEM_PRICE_DRIFT_SQL),
 ]
 
 
