@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import round_to, safe_divide
+from starledger.functions import clean_text, round_to, safe_divide
 from starledger.operators.stats import group_quantile
 from starledger.plans.models import WAREHOUSE_SQL
 from starledger.plans.warehouse import Warehouse
@@ -161,6 +161,27 @@ def item_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cross_company_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Live manufacturing bookings on a production order planned only under other companies.
+
+    A booking counts when its order number is in the production plan but not under the
+    booking's own company; it is reported against the lowest company code that plans the
+    order. Both joins are on keys reduced to distinct pairs first.
+    """
+    wh = Warehouse(spark, folder)
+    bookings = wh.fct_labour_hours.where(
+        (F.col("is_deleted") == 0) & (F.col("service_module_key") == 3) & F.col("order_no").isNotNull()
+    ).select("company_key", "order_no", "work_hours")
+    plan = wh.raw("production_operations").select(
+        F.col("company_code").cast("int").alias("company_key"), clean_text("production_order").alias("order_no")
+    ).where(F.col("order_no").isNotNull()).distinct()
+    owner = plan.groupBy("order_no").agg(F.min("company_key").alias("order_company_key"))
+    foreign = bookings.join(plan, ["company_key", "order_no"], "left_anti").join(owner, "order_no")
+    return foreign.groupBy("company_key", "order_company_key").agg(
+        F.count(F.lit(1)).alias("bookings"), round_to(F.sum("work_hours"), 4).alias("hours")
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
@@ -256,3 +277,18 @@ SELECT m.item_code, m.year_month, m.median_unit_cost, i.standard_cost,
        m.priced_rows
 FROM monthly m LEFT JOIN dim_item i ON m.item_code = i.item_code
 """
+
+CROSS_COMPANY_BOOKINGS_SQL = WAREHOUSE_SQL + """
+, plan AS (
+    SELECT DISTINCT CAST(company_code AS INTEGER) AS company_key,
+           NULLIF(TRIM(CAST(production_order AS VARCHAR), ' '), '') AS order_no
+    FROM production_operations
+), owner AS (
+    SELECT order_no, MIN(company_key) AS order_company_key FROM plan WHERE order_no IS NOT NULL GROUP BY 1
+)
+SELECT b.company_key, o.order_company_key, COUNT(*) AS bookings, round(SUM(b.work_hours), 4) AS hours
+FROM fct_labour_hours b JOIN owner o ON b.order_no = o.order_no
+WHERE b.is_deleted = 0 AND b.service_module_key = 3
+  AND NOT EXISTS (SELECT 1 FROM plan p WHERE p.company_key = b.company_key AND p.order_no = b.order_no)
+GROUP BY 1, 2
+"""

@@ -42,6 +42,7 @@ CASES = [
     (R.employee_day_overbooking, R.EMPLOYEE_DAY_OVERBOOKING_SQL),
     (R.labour_utilisation, R.LABOUR_UTILISATION_SQL),
     (R.item_price_drift, R.ITEM_PRICE_DRIFT_SQL),
+    (R.cross_company_bookings, R.CROSS_COMPANY_BOOKINGS_SQL),
 ]
 
 
