@@ -65,13 +65,36 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+def conform_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
+    """The declared columns in declared order, cast where the stored type differs.
+
+    Extra columns are ignored; a missing declared column is an error.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in declared.fields if f.name not in actual]
+    if missing:
+        raise SchemaMismatch(f"extract {name!r} lacks declared columns {missing}")
+    return df.select(
+        *[
+            F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in declared.fields
+        ]
+    )
+
+
 def read_extract(
-    spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None
+    spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None, strict: bool = False
 ) -> DataFrame:
-    """Read one extract; with a declared schema (default: the known one) the schema is checked."""
+    """Read one extract against its declared schema (default: the known one).
+
+    ``strict`` fails on any difference in columns or types (as landing requires);
+    otherwise the declared columns are selected and cast where needed.
+    """
     declared = schema or RAW_SCHEMAS.get(name) or LABEL_SCHEMAS.get(name)
     df = spark.read.parquet(table_path(folder, name))
-    return check_schema(df, declared, name) if declared is not None else df
+    if declared is None:
+        return df
+    return check_schema(df, declared, name) if strict else conform_schema(df, declared, name)
 
 
 def read_labels(spark: SparkSession, folder: str, name: str = "defect_labels") -> DataFrame:

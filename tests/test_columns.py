@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from starledger.operators import staging as S
 from starledger.operators.dimensions import dim_item
 from starledger.operators.features import robust_z_by_group
 from starledger.operators.joins import lookup_dimension
+from starledger.sources.extracts import SchemaMismatch, read_extract
 
 TS = "timestamp_ntz"
 
@@ -149,3 +151,16 @@ def test_thin_and_flat_items_get_zero_z(spark):
     stats = {r._g: r for r in robust_z_by_group(df, "item_code", ["unit_cost"]).collect()}
     assert stats["thin"]._rows == 19 and stats["thin"].unit_cost_median == pytest.approx(9.0)
     assert stats["flat"].unit_cost_mad == 0.0
+
+
+def test_queries_read_extracts_with_narrower_types(spark, sf0001, tmp_path):
+    # a made-up copy of the company master with 32-bit codes and an extra column
+    folder = str(tmp_path)
+    src = spark.read.parquet(f"{sf0001}/company_entity.parquet")
+    narrow = src.withColumn("company_code", F.col("company_code").cast("int")).withColumn("note", F.lit("x"))
+    narrow.write.parquet(f"{folder}/company_entity.parquet")
+    shutil.copy(f"{sf0001}/inventory_cost_txn.parquet", folder)
+    df = read_extract(spark, folder, "company_entity")
+    assert dict(df.dtypes)["company_code"] == "bigint" and "note" not in df.columns
+    with pytest.raises(SchemaMismatch):
+        read_extract(spark, folder, "company_entity", strict=True)
