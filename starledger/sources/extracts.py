@@ -8,7 +8,8 @@ folders.
 
 from __future__ import annotations
 
-import os
+import atexit
+import contextlib
 import tempfile
 import uuid
 
@@ -187,10 +188,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared work folder and continue from the written table.
 
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    Unlike a checkpoint the copy is columnar and compressed, later reads load only the
+    columns they use, and Spark knows its size when it picks a join. The folder is removed
+    when the application ends, since any result may still read it until then.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    df.write.parquet(path)
+    atexit.register(_remove_folder, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``written_once`` made; a gateway that is already closed leaves it."""
+    with contextlib.suppress(Exception):
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
