@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import repetition
+from starledger.llm import line_dedup, repetition
 from starledger.sources.extracts import table_path
 
 
@@ -26,3 +26,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         repetition.is_varied(F.col("m")).alias("kept"),
         *[F.col("m")[c].alias(c) for c in repetition.SHARES],
     )
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier three-line passage of any document."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
