@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import line_dedup, repetition
+from starledger.llm import line_dedup, repetition, simhash
 from starledger.sources.extracts import table_path
 
 
@@ -32,3 +32,9 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier three-line passage of any document."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document id among its near copies."""
+    groups = simhash.near_copies(_read(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
