@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import line_dedup, repetition, simhash
+from starledger.llm import byte_pairs, decontamination, line_dedup, repetition, simhash
 from starledger.sources.extracts import table_path
 
 
@@ -38,3 +38,25 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest document id among its near copies."""
     groups = simhash.near_copies(_read(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words stand in benchmark passages, and of which items."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, _read(spark, folder, "benchmark")).select("doc_id", "found.*")
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def byte_pair_encoding(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    path = vocabulary or byte_pairs.default_vocabulary()
+    docs = _read(spark, folder, "documents").select("doc_id", byte_pairs.encode(spark, F.col("text"), path).alias("ids"))
+    decoded = docs.withColumn("decoded", byte_pairs.decode(spark, F.col("ids"), path))
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
