@@ -51,7 +51,7 @@ class Vocabulary:
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         letters = byte_letters()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
+        as_bytes = lambda token: bytes(letters[c] for c in token)
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         ids = {token: i for token, i in stored["model"]["vocab"].items() if token not in self.special}
         self.tokens = [b""] * (1 + max([*ids.values(), *self.special.values()]))
@@ -68,13 +68,61 @@ class Vocabulary:
         return Encoder(self)
 
 
-class Encoder:
-    """Encodes texts, remembering the words it has seen."""
+class PieceEncoder:
+    """Encodes texts piece by piece, and each different piece once.
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    ``_encode_pieces`` of a subclass gives the token ids of texts without special tokens.
+    """
+
+    odd_space = staticmethod(regex.compile(r" (?:\s|$)").search)
+
+    def __init__(self, special: dict[str, int]) -> None:
+        self.special = special
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
         self.words = regex.compile(WORDS)
-        self.special = vocabulary.special
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.after_space: dict[str, bytes] = {}
+        self.bare: dict[str, bytes] = {}
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        raise NotImplementedError
+
+    def _learn(self, bare: set[str], after_space: set[str]) -> None:
+        if len(self.bare) + len(self.after_space) > MOST_KNOWN:
+            self.bare, self.after_space = {}, {}
+        bare, after_space = list(bare - self.bare.keys()), list(after_space - self.after_space.keys())
+        encoded = self._encode_pieces(bare + [" " + piece for piece in after_space])
+        self.bare.update(zip(bare, encoded, strict=False))
+        self.after_space.update(zip(after_space, encoded[len(bare) :], strict=True))
+
+    def _pieces(self, text: str) -> tuple[list[str], list[str]]:
+        """Pieces that can be encoded alone: some as they are, then some that each follow a space.
+
+        A space that no other white space follows always begins a word, so such a text can
+        simply be split at its spaces.
+        """
+        if self.odd_space(text):
+            return self.words.findall(text), []
+        first, *rest = text.split(" ")
+        return [first], rest
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text, as little-endian unsigned 32-bit integers."""
+        split = []
+        for text in texts:
+            parts = self.cut.split(text) if self.special and any(s in text for s in self.special) else [text]
+            split.append([self.special[p] if i % 2 else self._pieces(p) for i, p in enumerate(parts)])
+        pieces = [p for parts in split for p in parts if isinstance(p, tuple)]
+        self._learn({x for bare, _ in pieces for x in bare}, {x for _, spaced in pieces for x in spaced})
+        bare, after_space = self.bare.__getitem__, self.after_space.__getitem__
+        ids = lambda p: b"".join([*map(bare, p[0]), *map(after_space, p[1])]) if isinstance(p, tuple) else p.to_bytes(4, "little")
+        return [b"".join(map(ids, parts)) for parts in split]
+
+
+class Encoder(PieceEncoder):
+    """Encodes pieces by a walk of the trie of their words."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__(vocabulary.special)
         self.tokens = vocabulary.tokens
         self.rank = {(a, b): rank for rank, (a, b, _) in enumerate(vocabulary.merges)}
         self.parts = {whole: (rank, a, b) for rank, (a, b, whole) in enumerate(vocabulary.merges)}
@@ -85,8 +133,6 @@ class Encoder:
             if token and i not in special and (i not in self.parts or self._stay_apart(*self.parts[i][1:], self.parts[i][0])):
                 self.ids[token] = i
         self.sizes = self._sizes_by_ending()
-        self.after_space: dict[str, bytes] = {}
-        self.bare: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int, until: float) -> list[tuple[int, float]]:
         """The symbols that stand at one edge of a token while it is merged, each with the merge that ends it."""
@@ -135,39 +181,10 @@ class Encoder:
             encoded[name] = np.array(found[::-1], "<u4").tobytes()
         return encoded
 
-    def _learn(self, bare: set[str], after_space: set[str]) -> None:
-        if len(self.bare) + len(self.after_space) > MOST_KNOWN:
-            self.bare, self.after_space = {}, {}
-        cuts = {piece: self.words.findall(piece) for piece in bare - self.bare.keys()}
-        spaced = {piece: self.words.findall(" " + piece) for piece in after_space - self.after_space.keys()}
-        encoded = self._encode_words({word for words in (*cuts.values(), *spaced.values()) for word in words})
-        for known, pieces in ((self.bare, cuts), (self.after_space, spaced)):
-            known.update((piece, b"".join(map(encoded.__getitem__, words))) for piece, words in pieces.items())
-
-    def _pieces(self, text: str) -> tuple[list[str], list[str]]:
-        """Pieces that can be encoded alone: some as they are, then some that each follow a space.
-
-        A space that no other white space follows always begins a word, so such a text can
-        simply be split at its spaces.
-        """
-        if self.odd_space(text):
-            return self.words.findall(text), []
-        first, *rest = text.split(" ")
-        return [first], rest
-
-    odd_space = staticmethod(regex.compile(r" (?:\s|$)").search)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text, as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            parts = self.cut.split(text) if self.cut and any(s in text for s in self.special) else [text]
-            split.append([self.special[p] if i % 2 else self._pieces(p) for i, p in enumerate(parts)])
-        pieces = [p for parts in split for p in parts if isinstance(p, tuple)]
-        self._learn({x for bare, _ in pieces for x in bare}, {x for _, spaced in pieces for x in spaced})
-        bare, after_space = self.bare.__getitem__, self.after_space.__getitem__
-        ids = lambda p: b"".join([*map(bare, p[0]), *map(after_space, p[1])]) if isinstance(p, tuple) else p.to_bytes(4, "little")
-        return [b"".join(map(ids, parts)) for parts in split]
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        cuts = [self.words.findall(piece) for piece in pieces]
+        encoded = self._encode_words({word for words in cuts for word in words})
+        return [b"".join(map(encoded.__getitem__, words)) for words in cuts]
 
 
 def in_runs(texts: Iterable[str | None]) -> Iterator[list[str]]:

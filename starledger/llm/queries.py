@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import byte_pairs, decontamination, line_dedup, repetition, simhash
-from starledger.sources.extracts import table_path
+from starledger.llm import byte_pairs, decontamination, line_dedup, repetition, simhash, token_files
+from starledger.sources.extracts import table_path, work_folder
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,3 +60,12 @@ def byte_pair_encoding(spark: SparkSession, folder: str, vocabulary: str | None
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from files written for training."""
+    target = work_folder(spark, "token-files")
+    docs = _read(spark, folder, "documents")
+    token_files.write_tokens(docs, target, tokenizer or byte_pairs.default_vocabulary(), end_id=2)
+    tokens = token_files.read_tokens(spark, target)
+    return tokens.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

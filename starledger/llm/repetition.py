@@ -51,7 +51,7 @@ def _measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     owner = np.searchsorted(begins, starts, side="right") - 1
     points = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
     chars = points[ends] - points[starts]
-    per_text = lambda weights, of=owner: np.bincount(of, weights, count).astype(np.int64)
+    per_text = lambda weights, of=owner: np.bincount(of, weights, count).astype(np.int64)
     out = {"n_words": np.bincount(owner, minlength=count), "word_chars": per_text(chars)}
     out["n_symbols"] = np.diff(np.concatenate(([0], np.cumsum(SYMBOLS[raw])))[begins])
     all_chars = np.maximum(out["word_chars"], 1)
