@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import byte_pairs, decontamination, line_dedup, repetition, simhash, token_files
+from starledger.llm import byte_pairs, decontamination, licenses, line_dedup, repetition, simhash, token_files
 from starledger.sources.extracts import table_path, work_folder
 
 
@@ -69,3 +69,8 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer: str | None = Non
     token_files.write_tokens(docs, target, tokenizer or byte_pairs.default_vocabulary(), end_id=2)
     tokens = token_files.read_tokens(spark, target)
     return tokens.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license phrases and notices of every document."""
+    return licenses.find_licenses(_read(spark, folder, "documents"))
