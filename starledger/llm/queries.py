@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import byte_pairs, decontamination, licenses, line_dedup, repetition, simhash, token_files
+from starledger.llm import byte_pairs, decontamination, licenses, line_dedup, main_text, repetition, secret_scan, simhash, token_files
 from starledger.sources.extracts import table_path, work_folder
 
 
@@ -74,3 +74,21 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer: str | None = Non
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The license phrases and notices of every document."""
     return licenses.find_licenses(_read(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _read(spark, folder, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document has, and where."""
+    found = _read(spark, folder, "documents").select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
+    of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = ("assign", "access", "hex")
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+    )
