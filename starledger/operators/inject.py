@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions import round_to
+from starledger.operators.joins import same_keys
 
 CLEAN = "CLEAN"
 CORRUPT_QUANTITY = "CORRUPT_QUANTITY"
@@ -53,7 +54,7 @@ def inject_value_defects(
     """
     cols = TXN_COLUMNS
     costs = items.groupBy(F.trim("item_code").alias("_item")).agg(F.max("standard_cost").alias("_std"))
-    rows = txn.join(costs, F.trim(txn["item_code"]) == costs["_item"], "left")
+    rows = txn.join(costs, same_keys([F.trim(txn["item_code"])], [costs["_item"]]), "left")
     u_class = uniform(seed, "class", cols)
     u_epoch = uniform(seed, "epoch", cols)
     u_pick = uniform(seed, "pick", cols)

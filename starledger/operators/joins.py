@@ -35,6 +35,19 @@ def attach_source_flags(
     ).drop("_flag_company")
 
 
+def same_keys(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    """Equality of join keys and, which follows from it, of their hash.
+
+    For joins to an aggregate on these keys: Spark would reuse the aggregate's partitioning,
+    and adaptive execution can split a hot key only where the join has a shuffle of its
+    own. The hash makes the join ask for one. It moves the (smaller) aggregate once more.
+    """
+    cond = F.hash(*left) == F.hash(*right)
+    for a, b in zip(left, right):
+        cond = cond & (a == b)
+    return cond
+
+
 def lookup_dimension(
     fact: DataFrame,
     dim: DataFrame,
@@ -61,12 +74,8 @@ def lookup_dimension(
     )
     if broadcast:
         lookup = F.broadcast(lookup)
-    cond = None
-    for i, (f_expr, _) in enumerate(on):
-        f_col = F.col(f_expr) if isinstance(f_expr, str) else f_expr
-        part = f_col == lookup[f"_lk_{i}"]
-        cond = part if cond is None else cond & part
-    joined = fact.join(lookup, cond, "left")
+    natural = [F.col(f_expr) if isinstance(f_expr, str) else f_expr for f_expr, _ in on]
+    joined = fact.join(lookup, same_keys(natural, [lookup[f"_lk_{i}"] for i in range(len(on))]), "left")
     if unresolved_flag:
         joined = joined.withColumn(
             unresolved_flag, F.when(F.col("_lk_key").isNull(), 1).otherwise(0).cast("int")

@@ -187,9 +187,3 @@ def stg_operations(ops: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
         F.col("planned_amount").cast("double").alias("planned_amount"),
         null_if_epoch("order_timestamp", settings.epoch_cutoff).alias("ordered_at"),
     )
-
-
-def live_rows(fact: DataFrame, require: str | None = None) -> DataFrame:
-    """Consumer filter: rows not soft-deleted (and, optionally, with a non-NULL column)."""
-    live = fact.where(F.col("is_deleted") == 0)
-    return live.where(F.col(require).isNotNull()) if require else live

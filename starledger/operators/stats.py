@@ -23,11 +23,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import attach_scalars
+from starledger.operators.joins import attach_scalars, same_keys
 
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return left.join(right, list(keys)) if keys else attach_scalars(left, right)
+    """Attach per-group statistics to rows; a hot group's rows can be split over tasks."""
+    if not keys:
+        return attach_scalars(left, right)
+    stats = right.withColumnsRenamed({k: f"_g_{k}" for k in keys})
+    cond = same_keys([left[k] for k in keys], [stats[f"_g_{k}"] for k in keys])
+    return left.join(stats, cond).drop(*[f"_g_{k}" for k in keys])
 
 
 def group_quantile(
@@ -94,20 +99,28 @@ def group_quantile(
     band = _join_groups(vals, checked, keys).where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     ).withColumn("_piece", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).drop("_cuts")
-    # rows of earlier pieces of the same group: a running total over a few dozen rows per group
-    sizes = band.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_size"))
+    # equal values are one row with a count, so a group of one repeated value is no more work
+    rank = ["_k0", "_k1", "_frac", "_n", "_below"]
+    counted = band.groupBy(*keys, "_piece", "_v", *rank).agg(F.count(F.lit(1)).alias("_size"))
+    # values in earlier pieces of the same group: a running total over a few dozen rows per group
+    sizes = counted.groupBy(*keys, "_piece").agg(F.sum("_size").alias("_size"))
     earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_piece").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = sizes.select(*keys, "_piece", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*keys, "_piece").orderBy("_v")
-    ranked = band.join(offsets, [*keys, "_piece"]).withColumn(
-        "_r", F.row_number().over(within) - 1 + F.col("_below") + F.col("_offset")
-    )
-    picked = ranked.where((F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k1")))
+    # the ranks of a value run from _r to _end (exclusive)
+    ranked = counted.join(offsets, [*keys, "_piece"]).withColumn(
+        "_end", F.sum("_size").over(within) + F.col("_below") + F.col("_offset")
+    ).withColumn("_r", F.col("_end") - F.col("_size"))
+
+    def holds(k: str):
+        return (F.col("_r") <= F.col(k)) & (F.col(k) < F.col("_end"))
+
+    picked = ranked.where(holds("_k0") | holds("_k1"))
     return (picked.groupBy(*keys, "_frac", "_n") if keys else picked.groupBy("_frac", "_n")).agg(
-        F.max(F.when(F.col("_r") == F.col("_k0"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_r") == F.col("_k1"), F.col("_v"))).alias("_v1"),
+        F.max(F.when(holds("_k0"), F.col("_v"))).alias("_v0"),
+        F.max(F.when(holds("_k1"), F.col("_v"))).alias("_v1"),
     ).select(
         *keys,
         (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias(out),

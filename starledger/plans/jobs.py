@@ -25,6 +25,7 @@ from starledger.sources.extracts import (
     list_extracts,
     work_folder,
     write_table,
+    written_once,
 )
 from starledger.sources.schemas import LABEL_SCHEMAS, RAW_SCHEMAS
 
@@ -102,10 +103,11 @@ SCORED_COLUMNS = A.KEY_COLUMNS + ["transaction_amount", "defect_type", "anomaly_
 
 
 def detect_row_anomalies(
-    spark: SparkSession, folder: str, target: str | None = None, contamination: float = 0.002
+    spark: SparkSession, folder: str, target: str | None = None, contamination: float = 0.002, k: int = 20
 ) -> DataFrame:
     """Score every live inventory row with an isolation forest and flag the top share.
 
+    ``contamination`` is that share, ``k`` the number of alerts that can be looked into.
     Writes the scored rows, the precision-recall curve (both value-defect classes) and the
     detector metrics as one JSON document; returns the scored rows. Labels are used only
     for evaluation, never for fitting; without labels every row is CLEAN and scoring runs.
@@ -119,7 +121,7 @@ def detect_row_anomalies(
     scored = spark.read.parquet(f"{target}/scored")
     curve = E.pr_curve(scored, "anomaly_score", A.is_class(A.PRICE, A.QUANTITY))
     write_table(curve, f"{target}/pr_curve")
-    metrics = A.detector_comparison(scored, "anomaly_score", contamination=contamination)
+    metrics = A.detector_comparison(scored, "anomaly_score", k, contamination)
     ap = E.average_precision(scored, "anomaly_score", A.is_class(A.PRICE))
     document = metrics.agg(F.collect_list(F.struct(*metrics.columns)).alias("detectors"))
     document = attach_scalars(document, ap).select(F.to_json(F.struct("detectors", "positives", "average_precision")))
@@ -132,19 +134,26 @@ def read_metrics(spark: SparkSession, target: str) -> dict:
     return json.loads(spark.read.text(f"{target}/metrics").first()[0])
 
 
+def date_states(fact: DataFrame) -> DataFrame:
+    """Per transaction date (NULL for undated rows): the number of rows and an order-free digest of them."""
+    row = F.struct(*[c for c in fact.columns if c != "txn_date_key"])
+    digest = F.sum(F.xxhash64(row).cast("decimal(38,0)")).cast("string")
+    return fact.groupBy("txn_date_key").agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest"))
 
-def apply_date_batches(fact: DataFrame, fact_path: str, batches: list[str]) -> None:
-    """Replace the rows of the given date batches (``YYYYMMDD`` or ``none``) in the fact table.
 
-    Dynamic partition overwrite replaces exactly the partitions written, so applying a
-    batch twice leaves the table as applying it once.
+def replace_dates(fact: DataFrame, dates: DataFrame, fact_path: str, rows_per_file: int = 5_000_000) -> None:
+    """Replace the rows of the given dates in the fact table, all in one scan of ``fact``.
+
+    ``dates`` has ``txn_date_key`` and ``rows``, one row per calendar date, so it is small.
+    Dynamic partition overwrite replaces exactly the partitions written: applying dates
+    twice leaves the table as applying them once. A date's rows are dealt over as many
+    tasks as it needs files.
     """
-    keys = [int(b) for b in batches if b != "none"]
-    cond = F.col("txn_date_key").isin(keys) if keys else F.lit(False)
-    if "none" in batches:
-        cond = cond | F.col("txn_date_key").isNull()
+    chosen = F.broadcast(dates.select(F.col("txn_date_key").alias("_date"), F.ceil(F.col("rows") / rows_per_file).alias("_files")))
+    rows = fact.join(chosen, F.col("txn_date_key").eqNullSafe(F.col("_date")))
+    rows = rows.withColumn("_file", F.pmod(F.xxhash64("txn_timestamp", "source_item_code", "line_seq"), F.col("_files")))
     (
-        fact.where(cond)
+        rows.repartition("txn_date_key", "_file").drop("_date", "_files", "_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("txn_date_key")
@@ -152,39 +161,37 @@ def apply_date_batches(fact: DataFrame, fact_path: str, batches: list[str]) -> N
     )
 
 
-def incremental_inventory_fact(
-    spark: SparkSession, folder: str, target: str | None = None, dates_per_write: int = 120,
-    max_writes: int | None = None,
-) -> DataFrame:
-    """Maintain the inventory fact one reporting date at a time; resumable and replay-safe.
-
-    The fact table is partitioned by ``txn_date_key`` (NULL timestamps form their own
-    partition) and each write replaces exactly the partitions of the dates it carries,
-    so a replayed date leaves the table unchanged. After a write commits, its dates are
-    recorded in ``_progress``; a restarted run skips them. ``dates_per_write`` groups
-    several date batches into one write to save scans of the extract; ``max_writes``
-    stops early (an interruption).
+def incremental_inventory_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Maintain the inventory fact by reporting date; late rows, replays and stopped runs are safe.
+
+    The fact table is partitioned by ``txn_date_key`` (rows without a timestamp form their own
+    partition). ``_progress`` keeps the row count and digest of the source rows of each date
+    as last applied; a run replaces only dates whose rows have changed since, so rows that
+    arrive late for an old date are taken in and finished dates are not redone. Progress is
+    recorded after the write has been committed: a run stopped in between repeats the write,
+    which changes nothing.
     """
     target = target or work_folder(spark, "incremental-fact")
     fact_path, progress_path = f"{target}/fact", f"{target}/_progress"
     fact = Warehouse(spark, folder).fct_inventory_cost
-    columns = fact.columns
-    all_batches = {_batch_name(r[0]) for r in fact.select("txn_date_key").distinct().collect()}
-    done = set()
+    now = written_once(date_states(fact), "date-states")
     if _exists(spark, progress_path):
-        done = {r[0] for r in spark.read.parquet(progress_path).select("batch").collect()}
-    pending = sorted(all_batches - done)
-    for i, start in enumerate(range(0, len(pending), dates_per_write)):
-        if max_writes is not None and i >= max_writes:
-            break
-        chunk = pending[start : start + dates_per_write]
-        apply_date_batches(fact, fact_path, chunk)
-        spark.createDataFrame([(b,) for b in chunk], "batch string").write.mode("append").parquet(progress_path)
-    return spark.read.parquet(fact_path).select(*columns)
-
-
-def _batch_name(date_key) -> str:
-    return "none" if date_key is None else str(int(date_key))
+        applied = spark.read.parquet(progress_path).groupBy("txn_date_key").agg(
+            F.max_by(F.struct("rows", "digest"), "run").alias("applied"), F.max("run").alias("run")
+        )
+        last_run = applied.agg(F.max("run")).first()[0] or 0
+        joined = now.join(applied.withColumnRenamed("txn_date_key", "_applied"), F.col("txn_date_key").eqNullSafe(F.col("_applied")), "left")
+        pending = joined.where(~F.struct("rows", "digest").eqNullSafe(F.col("applied"))).select(now.columns)
+    else:
+        pending, last_run = now, 0
+    pending = written_once(pending, "pending-dates")
+    if not pending.isEmpty() or last_run == 0:
+        replace_dates(fact, pending, fact_path)
+        pending.withColumn("run", F.lit(last_run + 1)).coalesce(1).write.mode("append").parquet(progress_path)
+    written = spark.read.schema(fact.schema).parquet(fact_path)
+    # a date that has lost all its rows keeps its partition, which no longer counts
+    present = F.broadcast(now.select(F.col("txn_date_key").alias("_date")))
+    return written.join(present, F.col("txn_date_key").eqNullSafe(F.col("_date")), "left_semi").select(*fact.columns)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

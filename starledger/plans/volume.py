@@ -25,14 +25,16 @@ def scored_daily_volume(wh: Warehouse, window: int = 28, threshold: float = 5.0)
     return scored.join(F.broadcast(names), "company_key").select(*SCORED_COLUMNS)
 
 
-def monitor_daily_volume(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def monitor_daily_volume(
+    spark: SparkSession, folder: str, target: str | None = None, window: int = 28, threshold: float = 5.0
+) -> DataFrame:
     """Per company and day: count, rolling expectation, Poisson residual, robust z and direction.
 
     Writes the scored series to ``<target>/daily`` and the flagged days, in date order, to
     ``<target>/alerts``; returns the written series.
     """
     target = target or work_folder(spark, "volume-monitor")
-    write_table(scored_daily_volume(Warehouse(spark, folder)), f"{target}/daily")
+    write_table(scored_daily_volume(Warehouse(spark, folder), window, threshold), f"{target}/daily")
     daily = spark.read.parquet(f"{target}/daily")
     write_table(V.ordered_alerts(daily), f"{target}/alerts")
     return daily

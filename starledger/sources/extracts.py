@@ -34,6 +34,12 @@ def _hadoop_fs(spark: SparkSession, folder: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing folder, such as a table of several part files."""
+    fs, target = _hadoop_fs(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
+
+
 def list_extracts(spark: SparkSession, folder: str) -> dict[str, str]:
     """Map of table name (file stem, lower case) to path for every ``*.parquet`` in a folder."""
     fs, path = _hadoop_fs(spark, folder)
@@ -105,18 +111,6 @@ def read_labels(spark: SparkSession, folder: str, name: str = "defect_labels") -
     return spark.createDataFrame([], LABEL_SCHEMAS[name])
 
 
-def scan_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every extract of a folder as a DataFrame keyed by its stem. No extract is an error."""
-    found = list_extracts(spark, folder)
-    if not found:
-        raise FileNotFoundError(f"no *.parquet extract in {folder!r}")
-    return {
-        name: (check_schema(spark.read.parquet(path), RAW_SCHEMAS[name], name)
-               if name in RAW_SCHEMAS else spark.read.parquet(path))
-        for name, path in sorted(found.items())
-    }
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` in full and return the number of rows written.
 
@@ -140,11 +134,6 @@ def write_document(df: DataFrame, path: str, field: str = "rows") -> None:
     doc.coalesce(1).write.mode("overwrite").text(path)
 
 
-def read_document(spark: SparkSession, path: str) -> str:
-    """The JSON text written by ``write_document``."""
-    return spark.read.text(path).first()[0]
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for a job's outputs, under the session's shared checkpoint folder.
 
@@ -197,7 +186,7 @@ def written_once(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     atexit.register(_remove_folder, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 

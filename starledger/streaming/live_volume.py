@@ -20,7 +20,7 @@ from starledger.operators import volume as V
 from starledger.operators.joins import attach_scalars, densify
 from starledger.operators.staging import stg_companies, stg_inventory
 from starledger.settings import DEFAULT_SETTINGS, Settings
-from starledger.sources.extracts import read_extract, work_folder
+from starledger.sources.extracts import is_folder, read_extract, table_path, work_folder
 from starledger.sources.schemas import RAW_SCHEMAS
 
 LIVE_COLUMNS = ["company_key", "txn_date", "row_count", "expected", "poisson_residual", "is_anomaly", "direction"]
@@ -57,6 +57,8 @@ def run_live_volume_monitor(
     table: str = "inventory_cost_txn",
     files_per_batch: int = 1,
     settings: Settings = DEFAULT_SETTINGS,
+    window: int = 28,
+    threshold: float = 5.0,
 ) -> DataFrame:
     """Run the monitor over every extract file available now; return the scored series.
 
@@ -70,15 +72,15 @@ def run_live_volume_monitor(
         counts = batch_counts(batch, entity, settings)
         counts.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
         all_counts = batch.sparkSession.read.parquet(counts_path)
-        alerts = score_trailing(all_counts).where(F.col("is_anomaly"))
+        alerts = score_trailing(all_counts, window, threshold).where(F.col("is_anomaly"))
         alerts.write.mode("overwrite").parquet(alerts_path)
 
-    stream = (
-        spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(folder, table)
+    if is_folder(spark, path):  # an extract of several part files
+        stream = reader.parquet(path)
+    else:
+        stream = reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{state}/checkpoint")
@@ -86,10 +88,12 @@ def run_live_volume_monitor(
         .start()
     )
     query.awaitTermination()
-    return score_trailing(spark.read.parquet(counts_path).select("company_key", "txn_date", "row_count"))
+    counts = spark.read.schema("company_key int, txn_date date, row_count long")
+    if not is_folder(spark, counts_path):  # no file has arrived yet
+        return score_trailing(spark.createDataFrame([], "company_key int, txn_date date, row_count long"), window, threshold)
+    return score_trailing(counts.parquet(counts_path), window, threshold)
 
 
 def live_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Scored daily series of the live monitor over the inventory extract of ``folder``."""
     return run_live_volume_monitor(spark, folder, work_folder(spark, "live-volume"))
-

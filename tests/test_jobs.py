@@ -61,17 +61,40 @@ def test_build_writes_models_with_their_laws(spark, sf001):
     assert again == counts
 
 
-def test_incremental_fact_resumes_and_replays_to_one_pass_fact(spark, sf001):
-    target = tempfile.mkdtemp(prefix="incr-test-")
-    jobs.incremental_inventory_fact(spark, sf001, target, dates_per_write=200, max_writes=1)
-    done = spark.read.parquet(f"{target}/_progress").count()
-    assert done == 200
-    result = jobs.incremental_inventory_fact(spark, sf001, target, dates_per_write=200)
-    one_pass = Warehouse(spark, sf001).fct_inventory_cost
-    _same(result, one_pass)
-    fact = Warehouse(spark, sf001).fct_inventory_cost
-    jobs.apply_date_batches(fact, f"{target}/fact", ["none", "20240102"])
-    _same(spark.read.parquet(f"{target}/fact").select(*fact.columns), one_pass)
+def _extract_with(spark, source, inventory, target):
+    """A folder of extracts like ``source`` but with another inventory table, as several part files."""
+    for name in ("item_master", "warehouse_master", "cost_component_master", "company_entity"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    inventory.repartition(3).write.mode("overwrite").parquet(f"{target}/inventory_cost_txn.parquet")
+    return target
+
+
+def test_incremental_fact_takes_in_late_rows_and_survives_a_stop(spark, sf0001, tmp_path, monkeypatch):
+    txn = spark.read.parquet(f"{sf0001}/inventory_cost_txn.parquet")
+    early = txn.where("pmod(xxhash64(txn_timestamp, item_code, total_amount), 10) > 0 and txn_timestamp < timestamp_ntz'2025-01-01'")
+    first = _extract_with(spark, sf0001, early, f"{tmp_path}/first")
+    grown = _extract_with(spark, sf0001, txn, f"{tmp_path}/grown")
+    target = f"{tmp_path}/fact"
+    _same(jobs.incremental_inventory_fact(spark, first, target), Warehouse(spark, first).fct_inventory_cost)
+
+    def stop(*args, **kwargs):
+        replace(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    replace = jobs.replace_dates
+    monkeypatch.setattr(jobs, "replace_dates", stop)  # stopped after the write, before its progress is recorded
+    with pytest.raises(KeyboardInterrupt):
+        jobs.incremental_inventory_fact(spark, grown, target)
+    monkeypatch.setattr(jobs, "replace_dates", replace)
+    one_pass = Warehouse(spark, grown).fct_inventory_cost
+    _same(jobs.incremental_inventory_fact(spark, grown, target), one_pass)
+
+    redone = []
+    monkeypatch.setattr(jobs, "replace_dates", lambda *args: redone.append(args))
+    _same(jobs.incremental_inventory_fact(spark, grown, target), one_pass)
+    assert not redone
+    monkeypatch.setattr(jobs, "replace_dates", replace)
+    _same(jobs.incremental_inventory_fact(spark, first, target), Warehouse(spark, first).fct_inventory_cost)
 
 
 def test_row_anomaly_job_meets_quality_floor(spark, sf001):

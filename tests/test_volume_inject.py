@@ -87,6 +87,26 @@ def test_live_monitor_matches_trailing_pandas_and_resumes(spark, sf001):
     assert len(again) == len(live)
 
 
+def test_live_monitor_reads_extracts_of_several_files_and_resumes(spark, sf0001, tmp_path):
+    txn = spark.read.parquet(f"{sf0001}/inventory_cost_txn.parquet")
+    spark.read.parquet(f"{sf0001}/company_entity.parquet").write.parquet(f"{tmp_path}/company_entity.parquet")
+    half = F.pmod(F.xxhash64("txn_timestamp", "item_code", "total_amount"), F.lit(2)) == 0
+    state, path = f"{tmp_path}/state", f"{tmp_path}/inventory_cost_txn.parquet"
+    txn.where(half).repartition(3).write.parquet(path)
+    run_live_volume_monitor(spark, str(tmp_path), state)
+    txn.where(~half).repartition(2).write.mode("append").parquet(path)
+    found = run_live_volume_monitor(spark, str(tmp_path), state)
+    expected = run_live_volume_monitor(spark, sf0001, f"{tmp_path}/one-file")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_live_monitor_without_data_is_empty(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/company_entity.parquet").write.parquet(f"{tmp_path}/company_entity.parquet")
+    txn = spark.read.parquet(f"{sf0001}/inventory_cost_txn.parquet")
+    txn.limit(0).write.parquet(f"{tmp_path}/inventory_cost_txn.parquet")
+    assert run_live_volume_monitor(spark, str(tmp_path), f"{tmp_path}/state").count() == 0
+
+
 def test_score_trailing_counts_silent_days(spark):
     rows = [(1, dt.date(2024, 1, 1) + dt.timedelta(days=i), 30) for i in range(40) if i != 30]
     rows.append((2, dt.date(2024, 1, 1), 5))
