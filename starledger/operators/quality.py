@@ -184,14 +184,14 @@ def check_no_epoch_keys(columns: Sequence[tuple[DataFrame, str, str]], epoch_key
 def check_no_future_dates(
     fact: DataFrame, dim_company: DataFrame, now: dt.datetime | Column | None = None
 ) -> DataFrame:
-    """Per company, transactions later than ``now`` plus one day (default: local time now)."""
+    """Per company name, transactions later than ``now`` plus one day (default: local time now)."""
     now_col = F.localtimestamp() if now is None else (now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz"))
     limit = now_col + F.expr("INTERVAL 1 DAY")
-    future = fact.where(F.col("txn_timestamp") > limit).groupBy("company_key").agg(
+    names = F.broadcast(dim_company.select("company_key", "company_name"))
+    future = fact.where(F.col("txn_timestamp") > limit).join(names, "company_key")
+    return future.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("future_rows"), F.max("txn_timestamp").alias("latest")
     )
-    names = dim_company.select("company_key", "company_name")
-    return future.join(names, "company_key").select("company_name", "future_rows", "latest")
 
 
 def check_plausible_hours(labour: DataFrame, limit: float = 24.0) -> DataFrame:

@@ -115,6 +115,11 @@ def accepted_values_report(wh: Warehouse, spec: dict = ACCEPTED) -> DataFrame:
     )
 
 
+def _parent(column: str, parent: str, field: str) -> str:
+    """The parent's name, with the field only where it is called otherwise than the child's column."""
+    return parent if field == column else f"{parent}.{field}"
+
+
 def relationship_report(wh: Warehouse, spec: list = RELATIONSHIPS) -> DataFrame:
     """All foreign-key checks, one pass over each child table."""
     children = list(dict.fromkeys(t for t, _, _, _ in spec))
@@ -123,7 +128,7 @@ def relationship_report(wh: Warehouse, spec: list = RELATIONSHIPS) -> DataFrame:
             [
                 Q.check_relationships(
                     _table(wh, child), child,
-                    [(c, _table(wh, p), f, f"{p}.{f}") for t, c, p, f in spec if t == child],
+                    [(c, _table(wh, p), f, _parent(c, p, f)) for t, c, p, f in spec if t == child],
                 )
                 for child in children
             ]
@@ -325,7 +330,7 @@ SELECT table_name, column_name, violations, """ + _status() + """ AS status FROM
 
 def _relationship_sql(t: str, c: str, p: str, f: str) -> str:
     return (
-        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{p}.{f}' AS parent, "
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{_parent(c, p, f)}' AS parent, "
         f"(SELECT COUNT(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN "
         f"(SELECT {f} FROM {p} WHERE {f} IS NOT NULL)) AS violations"
     )

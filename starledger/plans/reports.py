@@ -25,7 +25,7 @@ def labour_by_module_period(spark: SparkSession, folder: str) -> DataFrame:
     return joined.groupBy("company_key", "service_module_key", "fiscal_year", "fiscal_period").agg(
         round_to(F.sum("work_hours"), 4).alias("hours"),
         round_to(F.sum("labour_cost"), 2).alias("labour_cost"),
-        round_to(F.sum(F.when(F.col("is_productive") == 1, F.col("work_hours"))), 4).alias("productive_hours"),
+        round_to(F.sum(F.when(F.col("is_productive") == 1, F.col("work_hours")).otherwise(0.0)), 4).alias("productive_hours"),
         F.count(F.lit(1)).alias("bookings"),
     )
 
@@ -56,6 +56,22 @@ def lead_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile lead time of closed orders per company, module and period of completion.
+
+    ``percentile`` keeps one count per different value, and lead times are whole days.
+    """
+    wh = Warehouse(spark, folder)
+    closed = wh.fct_lead_time.where("is_closed = 1 AND is_deleted = 0 AND lead_time_days_clean IS NOT NULL")
+    cal = F.broadcast(wh.dim_date.select("date_key", "fiscal_year", "fiscal_period"))
+    joined = closed.join(cal, closed["completed_date_key"] == cal["date_key"])
+    grouped = joined.groupBy("company_key", "service_module_key", "fiscal_year", "fiscal_period").agg(
+        F.count(F.lit(1)).alias("closed_orders"),
+        F.percentile("lead_time_days_clean", F.array(F.lit(0.5), F.lit(0.9))).alias("_days"),
+    )
+    return grouped.select("*", F.col("_days")[0].alias("p50_days"), F.col("_days")[1].alias("p90_days")).drop("_days")
+
+
 def variance_by_work_centre(spark: SparkSession, folder: str) -> DataFrame:
     """Planned against actual hours per work centre, unbooked operations counted apart."""
     var = Warehouse(spark, folder).fct_labour_variance
@@ -63,8 +79,8 @@ def variance_by_work_centre(spark: SparkSession, folder: str) -> DataFrame:
     agg = var.groupBy("company_key", "work_centre_code").agg(
         F.count(F.lit(1)).alias("operations"),
         F.count_if(~booked).alias("unbooked"),
-        F.sum(F.when(booked, F.col("planned_hours"))).alias("_planned"),
-        F.sum(F.when(booked, F.col("actual_hours"))).alias("_actual"),
+        F.sum(F.when(booked, F.col("planned_hours")).otherwise(0.0)).alias("_planned"),
+        F.sum(F.when(booked, F.col("actual_hours")).otherwise(0.0)).alias("_actual"),
     )
     return agg.select(
         "company_key", "work_centre_code", "operations", "unbooked",
@@ -189,7 +205,7 @@ def cross_company_bookings(spark: SparkSession, folder: str) -> DataFrame:
 LABOUR_BY_MODULE_PERIOD_SQL = WAREHOUSE_SQL + """
 SELECT f.company_key, f.service_module_key, d.fiscal_year, d.fiscal_period,
        round(SUM(f.work_hours), 4) AS hours, round(SUM(f.labour_cost), 2) AS labour_cost,
-       round(SUM(CASE WHEN f.is_productive = 1 THEN f.work_hours END), 4) AS productive_hours,
+       round(SUM(CASE WHEN f.is_productive = 1 THEN f.work_hours ELSE 0 END), 4) AS productive_hours,
        COUNT(*) AS bookings
 FROM fct_labour_hours f JOIN dim_date d ON f.booked_date_key = d.date_key
 WHERE f.is_deleted = 0 AND f.booked_date_key IS NOT NULL
@@ -213,11 +229,20 @@ FROM fct_lead_time WHERE is_closed = 1 AND is_deleted = 0
 GROUP BY 1, 2
 """
 
+LEAD_TIME_PERCENTILES_SQL = WAREHOUSE_SQL + """
+SELECT f.company_key, f.service_module_key, d.fiscal_year, d.fiscal_period, COUNT(*) AS closed_orders,
+       quantile_cont(f.lead_time_days_clean::DOUBLE, 0.5) AS p50_days,
+       quantile_cont(f.lead_time_days_clean::DOUBLE, 0.9) AS p90_days
+FROM fct_lead_time f JOIN dim_date d ON f.completed_date_key = d.date_key
+WHERE f.is_closed = 1 AND f.is_deleted = 0 AND f.lead_time_days_clean IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
 VARIANCE_BY_WORK_CENTRE_SQL = WAREHOUSE_SQL + """
 SELECT company_key, work_centre_code, COUNT(*) AS operations,
        COUNT(*) FILTER (WHERE has_actual_booking = 0) AS unbooked,
-       round(SUM(planned_hours) FILTER (WHERE has_actual_booking = 1), 4) AS planned_hours,
-       round(SUM(actual_hours) FILTER (WHERE has_actual_booking = 1), 4) AS actual_hours,
+       round(coalesce(SUM(planned_hours) FILTER (WHERE has_actual_booking = 1), 0), 4) AS planned_hours,
+       round(coalesce(SUM(actual_hours) FILTER (WHERE has_actual_booking = 1), 0), 4) AS actual_hours,
        round(CASE WHEN SUM(planned_hours) FILTER (WHERE has_actual_booking = 1) <> 0
                   THEN 100.0 * (SUM(actual_hours) FILTER (WHERE has_actual_booking = 1)
                                 - SUM(planned_hours) FILTER (WHERE has_actual_booking = 1))

@@ -37,6 +37,7 @@ CASES = [
     (R.labour_by_module_period, R.LABOUR_BY_MODULE_PERIOD_SQL),
     (R.order_backlog, R.ORDER_BACKLOG_SQL),
     (R.lead_time_by_month, R.LEAD_TIME_BY_MONTH_SQL),
+    (R.lead_time_percentiles, R.LEAD_TIME_PERCENTILES_SQL),
     (R.variance_by_work_centre, R.VARIANCE_BY_WORK_CENTRE_SQL),
     (R.spend_by_family_component, R.SPEND_BY_FAMILY_COMPONENT_SQL),
     (R.employee_day_overbooking, R.EMPLOYEE_DAY_OVERBOOKING_SQL),
@@ -102,3 +103,14 @@ def test_checks_fail_on_bad_rows(spark):
     fact = spark.range(3)
     assert Q.check_reconciles(fact, spark.range(2)).first().difference == 1
     assert Q.check_reconciles(fact, spark.range(3)).count() == 0
+
+
+def test_future_dates_of_companies_with_one_name_are_one_row(spark):
+    now = dt.datetime(2024, 1, 1)
+    fact = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 3)), (2, dt.datetime(2024, 1, 5)), (2, dt.datetime(2024, 1, 2)), (3, dt.datetime(2024, 1, 4))],
+        "company_key int, txn_timestamp timestamp_ntz",
+    )
+    companies = spark.createDataFrame([(1, "North"), (2, "North"), (4, "South")], "company_key int, company_name string")
+    found = [tuple(r) for r in Q.check_no_future_dates(fact, companies, now).collect()]
+    assert found == [("North", 2, dt.datetime(2024, 1, 5))]
