@@ -40,8 +40,10 @@ def stg_companies(entity: DataFrame) -> DataFrame:
     )
 
 
-def stg_items(items: DataFrame) -> DataFrame:
+def stg_items(items: DataFrame, *keep: str) -> DataFrame:
+    """Items with codes and texts cleaned; ``keep`` names further columns to pass on."""
     return items.select(
+        *keep,
         clean_text("item_code").alias("item_code"),
         clean_text("description").alias("item_description"),
         clean_text("item_family").alias("item_family"),
@@ -187,3 +189,21 @@ def stg_operations(ops: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
         F.col("planned_amount").cast("double").alias("planned_amount"),
         null_if_epoch("order_timestamp", settings.epoch_cutoff).alias("ordered_at"),
     )
+
+
+def stg_material_issues(
+    changes: DataFrame, entity: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Changes of material issue lines in reporting time, with codes cleaned; no row dropped."""
+    return attach_source_flags(changes, entity).select(
+        "line_id",
+        "change_no",
+        F.col("company_code").cast("int").alias("company_key"),
+        clean_text("order_no").alias("order_no"),
+        clean_text("item_code").alias("item_code"),
+        clean_text("warehouse_code").alias("warehouse_code"),
+        _reporting("issue_timestamp", settings).alias("issued_at"),
+        F.col("quantity").cast("double").alias("quantity"),
+        F.col("total_amount").cast("double").alias("total_amount"),
+        F.col("is_deleted").cast("int").alias("is_deleted"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.sources.schemas import LABEL_SCHEMAS, RAW_SCHEMAS
+from starledger.sources.schemas import FEED_SCHEMAS, LABEL_SCHEMAS, RAW_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -40,6 +40,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(target) and fs.getFileStatus(target).isDirectory()
 
 
+def list_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The folders in ``path`` whose names begin with ``prefix``, in order of name."""
+    fs, target = _hadoop_fs(spark, path)
+    found = [s.getPath() for s in fs.listStatus(target) if s.isDirectory()]
+    return sorted(p.toString() for p in found if p.getName().startswith(prefix))
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """An extract as a stream, in order of its files; it may be a single file or a folder of several."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 def list_extracts(spark: SparkSession, folder: str) -> dict[str, str]:
     """Map of table name (file stem, lower case) to path for every ``*.parquet`` in a folder."""
     fs, path = _hadoop_fs(spark, folder)
@@ -97,7 +113,7 @@ def read_extract(
     ``strict`` fails on any difference in columns or types (as landing requires);
     otherwise the declared columns are selected and cast where needed.
     """
-    declared = schema or RAW_SCHEMAS.get(name) or LABEL_SCHEMAS.get(name)
+    declared = schema or RAW_SCHEMAS.get(name) or LABEL_SCHEMAS.get(name) or FEED_SCHEMAS.get(name)
     df = spark.read.parquet(table_path(folder, name))
     if declared is None:
         return df
@@ -187,12 +203,12 @@ def written_once(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = work_folder(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
-    atexit.register(_remove_folder, spark, path)
+    atexit.register(remove_own_folder, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that ``written_once`` made; a gateway that is already closed leaves it."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made; a gateway that is already closed leaves it."""
     with contextlib.suppress(Exception):
         jvm = spark.sparkContext._jvm
         target = jvm.org.apache.hadoop.fs.Path(path)

@@ -71,4 +71,17 @@ LABEL_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Feeds that are delivered again and again: dated full extracts, and changes of single lines.
+FEED_SCHEMAS: dict[str, T.StructType] = {
+    "item_master_extracts": _schema(
+        ("extract_date", T.DateType()), ("item_code", _S), ("description", _S), ("item_family", _S),
+        ("unit_of_measure", _S), ("standard_cost", _D),
+    ),
+    "material_issue_changes": _schema(
+        ("line_id", _L), ("change_no", _L), ("company_code", _L), ("order_no", _S), ("item_code", _S),
+        ("warehouse_code", _S), ("issue_timestamp", _TS), ("quantity", _D), ("total_amount", _D),
+        ("is_deleted", _L),
+    ),
+}
+
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)

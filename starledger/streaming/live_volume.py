@@ -20,7 +20,7 @@ from starledger.operators import volume as V
 from starledger.operators.joins import attach_scalars, densify
 from starledger.operators.staging import stg_companies, stg_inventory
 from starledger.settings import DEFAULT_SETTINGS, Settings
-from starledger.sources.extracts import is_folder, read_extract, table_path, work_folder
+from starledger.sources.extracts import is_folder, read_extract, read_stream, work_folder
 from starledger.sources.schemas import RAW_SCHEMAS
 
 LIVE_COLUMNS = ["company_key", "txn_date", "row_count", "expected", "poisson_residual", "is_anomaly", "direction"]
@@ -75,12 +75,7 @@ def run_live_volume_monitor(
         alerts = score_trailing(all_counts, window, threshold).where(F.col("is_anomaly"))
         alerts.write.mode("overwrite").parquet(alerts_path)
 
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(folder, table)
-    if is_folder(spark, path):  # an extract of several part files
-        stream = reader.parquet(path)
-    else:
-        stream = reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    stream = read_stream(spark, folder, table, RAW_SCHEMAS[table], files_per_batch)
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{state}/checkpoint")
