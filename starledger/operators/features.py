@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import round_to
 from starledger.operators.stats import group_quantile
-from starledger.sources.extracts import checkpoint
+from starledger.sources.extracts import written_once
 
 ID_COLUMNS = [
     "company_key", "item_code", "warehouse_code", "cost_component_code", "txn_timestamp", "line_seq",
@@ -25,6 +25,10 @@ FEATURE_COLUMNS = [
     "unit_cost_z_by_item", "unit_cost_ratio_to_item", "quantity_z_by_item",
     "amount_per_unit", "amount_z_by_item", "hour_of_day", "item_txn_count",
 ]
+# Features that judge a row against its item, and so need the items' statistics.
+ITEM_FEATURES = frozenset(
+    ["unit_cost_z_by_item", "unit_cost_ratio_to_item", "quantity_z_by_item", "amount_z_by_item", "item_txn_count"]
+)
 # Columns that encode a detector's answer; a model fed with them would only echo the rule.
 LEAKY_COLUMNS = ("is_quantity_reliable", "amount_if_recomputed")
 MAD_SCALE = 1.4826
@@ -63,13 +67,15 @@ def robust_z_by_group(
         .alias("_p"),
     ).select("_g", "_p._m", "_p._x")
     # medians are one row per group and value: small, written once and reused twice
-    med = checkpoint(group_quantile(long, ["_g", "_m"], "_x", 0.5, out="_med").select("_g", "_m", "_med"))
+    med = written_once(
+        group_quantile(long, ["_g", "_m"], "_x", 0.5, out="_med").select("_g", "_m", "_med"), "item-medians"
+    )
     dev = long.join(med, ["_g", "_m"], "left").select(
         "_g", "_m", F.abs(F.col("_x") - F.col("_med")).alias("_d")
     )
     mad = group_quantile(dev, ["_g", "_m"], "_d", 0.5, out="_mad")
     stats = med.join(mad.select("_g", "_m", "_mad"), ["_g", "_m"], "left")
-    wide = checkpoint(stats).groupBy("_g").pivot("_m", list(values)).agg(
+    wide = written_once(stats, "item-statistics").groupBy("_g").pivot("_m", list(values)).agg(
         F.first("_med").alias("median"), F.first("_mad").alias("mad")
     )
     sizes = rows.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_rows"))
@@ -77,24 +83,26 @@ def robust_z_by_group(
 
 
 def build_features(fact: DataFrame, features: Sequence[str] = tuple(FEATURE_COLUMNS)) -> DataFrame:
-    """The eleven per-row features of live inventory rows, with identifying columns.
+    """The per-row features of live inventory rows, with identifying columns.
 
     Refuses a feature list naming the quantity-reliability flag or the recomputed amount.
+    Items' medians are computed only if a feature judges a row against its item.
     """
     refuse_leaky(features)
-    # the narrow live rows are read by several passes (medians, deviations, sizes, output):
-    # compute them once
-    live = checkpoint(fact.where(F.col("is_deleted") == 0).select(
+    live = fact.where(F.col("is_deleted") == 0).select(
         "company_key",
         F.col("source_item_code").alias("item_code"),
         F.col("source_warehouse_code").alias("warehouse_code"),
         F.col("source_cost_component_code").alias("cost_component_code"),
         "txn_timestamp", "line_seq", "quantity", "unit_cost", "transaction_amount",
         F.col("is_wip").cast("double").alias("is_wip"),
-    ))
-    measures = ["unit_cost", "quantity", "transaction_amount"]
-    stats = robust_z_by_group(live, "item_code", measures)
-    joined = live.join(stats, live["item_code"].eqNullSafe(stats["_g"]), "left").drop("_g")
+    )
+    if ITEM_FEATURES.intersection(features):
+        # the narrow live rows are read by several passes (medians, deviations, sizes, output):
+        # compute them once
+        live = written_once(live, "live-inventory")
+        stats = robust_z_by_group(live, "item_code", ["unit_cost", "quantity", "transaction_amount"])
+        live = live.join(stats, live["item_code"].eqNullSafe(stats["_g"]), "left").drop("_g")
 
     def z(v: str) -> F.Column:
         med, mad = F.col(f"{v}_median"), F.col(f"{v}_mad")
@@ -102,25 +110,16 @@ def build_features(fact: DataFrame, features: Sequence[str] = tuple(FEATURE_COLU
         return F.when(usable, (F.col(v) - med) / (F.lit(MAD_SCALE) * mad)).otherwise(F.lit(0.0))
 
     cost_med = F.col("unit_cost_median")
-    out = joined.select(
-        *ID_COLUMNS,
-        _finite("quantity").alias("quantity"),
-        _finite("unit_cost").alias("unit_cost"),
-        _finite("transaction_amount").alias("transaction_amount"),
-        _finite("is_wip").alias("is_wip"),
-        _finite(z("unit_cost")).alias("unit_cost_z_by_item"),
-        _finite(F.when(cost_med > 0, F.col("unit_cost") / cost_med).otherwise(F.lit(1.0))).alias(
-            "unit_cost_ratio_to_item"
-        ),
-        _finite(z("quantity")).alias("quantity_z_by_item"),
-        _finite(F.when(F.col("quantity") > 0, F.col("transaction_amount") / F.col("quantity"))).alias(
-            "amount_per_unit"
-        ),
-        _finite(z("transaction_amount")).alias("amount_z_by_item"),
-        _finite(F.hour("txn_timestamp").cast("double")).alias("hour_of_day"),
-        _finite(F.col("_rows").cast("double")).alias("item_txn_count"),
-    )
-    return out.select(*ID_COLUMNS, *features)
+    values = {
+        "unit_cost_z_by_item": z("unit_cost"),
+        "unit_cost_ratio_to_item": F.when(cost_med > 0, F.col("unit_cost") / cost_med).otherwise(F.lit(1.0)),
+        "quantity_z_by_item": z("quantity"),
+        "amount_per_unit": F.when(F.col("quantity") > 0, F.col("transaction_amount") / F.col("quantity")),
+        "amount_z_by_item": z("transaction_amount"),
+        "hour_of_day": F.hour("txn_timestamp").cast("double"),
+        "item_txn_count": F.col("_rows").cast("double"),
+    }
+    return live.select(*ID_COLUMNS, *[_finite(values.get(f, F.col(f))).alias(f) for f in features])
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:

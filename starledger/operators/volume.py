@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import attach_scalars, densify
+from starledger.sources.extracts import written_once
 
 MAD_SCALE = 1.4826
 
@@ -40,7 +41,9 @@ def daily_counts(
     live = fact.where((F.col("is_deleted") == 0) & F.col(ts).isNotNull()).join(
         F.broadcast(known), entity, "left_semi"
     )
+    # a few rows that the series, its bounds and its calendar all read: count once
     counts = live.groupBy(entity, F.to_date(ts).alias(day)).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = written_once(counts, "daily-counts")
     dense = densify(counts, entity, day, "row_count")
     if not trim_edges:
         return dense

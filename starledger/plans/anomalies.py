@@ -17,7 +17,7 @@ from starledger.operators.forest import fit_isolation_forest, score_isolation_fo
 from starledger.operators.joins import attach_scalars
 from starledger.operators.stats import group_quantile
 from starledger.plans.warehouse import Warehouse
-from starledger.sources.extracts import checkpoint, work_folder, write_document, write_table
+from starledger.sources.extracts import work_folder, write_document, write_table, written_once
 
 KEY_COLUMNS = ID_COLUMNS + ["quantity", "unit_cost"]
 LABELLED_COLUMNS = ID_COLUMNS + [
@@ -34,9 +34,14 @@ def is_class(*classes: str) -> Column:
 def labelled_features(wh: Warehouse) -> DataFrame:
     """Live inventory rows with all eleven features and their defect label (CLEAN if none).
 
-    Written once to the checkpoint folder: every detector and evaluation reads it several times.
+    Written once: every detector and evaluation reads it several times.
     """
-    return checkpoint(attach(build_features(wh.fct_inventory_cost), wh.labels))
+    return written_once(attach(build_features(wh.fct_inventory_cost), wh.labels), "labelled-features")
+
+
+def labelled_measures(wh: Warehouse) -> DataFrame:
+    """Live inventory rows with their own measures and defect label: all that the fixed rules need."""
+    return attach(build_features(wh.fct_inventory_cost, ["quantity", "unit_cost", "transaction_amount"]), wh.labels)
 
 
 def with_stand_in_score(rows: DataFrame) -> DataFrame:
@@ -56,19 +61,19 @@ def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose quantity is absurd in absolute terms (above 1,000,000)."""
-    rows = labelled_features(Warehouse(spark, folder))
+    rows = labelled_measures(Warehouse(spark, folder))
     return E.rule_absolute(rows).select(*ID_COLUMNS, "quantity", "defect_type")
 
 
 def rule_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose unit cost is above the exact global 99.9th percentile."""
-    rows = labelled_features(Warehouse(spark, folder))
+    rows = labelled_measures(Warehouse(spark, folder))
     return E.rule_percentile(rows).select(*KEY_COLUMNS, "threshold", "defect_type")
 
 
 def approx_rule_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """The percentile price rule with an approximate global percentile (one sketch pass)."""
-    rows = labelled_features(Warehouse(spark, folder))
+    rows = labelled_measures(Warehouse(spark, folder))
     return E.rule_percentile(rows, exact=False).select(*KEY_COLUMNS, "threshold", "defect_type")
 
 
@@ -87,7 +92,7 @@ def _rule_flags(rows: DataFrame) -> DataFrame:
 
 def precision_recall_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Both rule detectors scored against their defect class."""
-    rows = _rule_flags(labelled_features(Warehouse(spark, folder)))
+    rows = _rule_flags(labelled_measures(Warehouse(spark, folder)))
     parts = [
         E.precision_recall_f1(rows, is_class(QUANTITY), F.col("_abs")).select(
             F.lit("rule_absolute").alias("detector"), F.lit(QUANTITY).alias("target"), "*"
@@ -130,10 +135,10 @@ def detector_comparison(rows: DataFrame, score: str, k: int = 20, contamination:
     (detector, target) combinations in a single pass.
     """
     # every detector reads the same flagged rows; write them once so the plan stays small
-    flagged = checkpoint(_rule_flags(rows))
+    flagged = written_once(_rule_flags(rows), "flagged-rows")
     cut = E.global_quantile(flagged, score, 1.0 - contamination, out="_score_cut")
-    best = checkpoint(
-        E.best_f1_threshold(flagged, score, is_class(PRICE)).select(F.col("threshold").alias("_best_cut"))
+    best = written_once(
+        E.best_f1_threshold(flagged, score, is_class(PRICE)).select(F.col("threshold").alias("_best_cut")), "best-threshold"
     )
     order = [F.col(score).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in KEY_COLUMNS]
     top = flagged.orderBy(*order).limit(k).select(*[F.col(c).alias(f"_top_{c}") for c in KEY_COLUMNS]).withColumn(

@@ -21,7 +21,6 @@ from starledger.plans.checks import quality_suite
 from starledger.plans.warehouse import MODELS, Warehouse
 from starledger.sources.extracts import (
     check_schema,
-    checkpoint,
     list_extracts,
     work_folder,
     write_table,
@@ -115,7 +114,7 @@ def detect_row_anomalies(
     target = target or work_folder(spark, "row-anomalies")
     rows = A.labelled_features(Warehouse(spark, folder))
     # scoring runs once; the flag's exact quantile then reads the written scores
-    scores = checkpoint(A.forest_scores(rows))
+    scores = written_once(A.forest_scores(rows), "forest-scores")
     scored = with_contamination_flag(scores, "anomaly_score", contamination)
     write_table(scored, f"{target}/scored")
     scored = spark.read.parquet(f"{target}/scored")

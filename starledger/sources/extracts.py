@@ -182,17 +182,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    Used where a multi-pass algorithm reads the same intermediate table several times:
-    the table is computed once, its lineage is cut (a lost executor re-reads the files
-    instead of recomputing the whole plan), and later plans stay small.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def written_once(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared work folder and continue from the written table.
 
