@@ -49,6 +49,17 @@ def count_violations(
     return _unpivot_counts(agg, table, list(rules))
 
 
+def count_all(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Rows that break each named rule of a table, (check_name, violations), in one pass over it."""
+    counts = [F.struct(F.lit(name).alias("check_name"), F.count_if(bad).alias("violations")) for name, bad in rules]
+    return df.agg(F.array(*counts).alias("_counts")).select(F.inline("_counts"))
+
+
+def outside(column: str, accepted: Sequence[object]) -> Column:
+    """A non-NULL value that is not in the accepted list, compared as stored."""
+    return F.col(column).isNotNull() & ~F.col(column).isin(list(accepted))
+
+
 def check_not_null(df: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
     """Rows where the column is NULL, one count per column."""
     return count_violations(df, table, {c: F.col(c).isNull() for c in columns})
@@ -58,10 +69,7 @@ def check_accepted_values(
     df: DataFrame, table: str, accepted: Mapping[str, Sequence[object]]
 ) -> DataFrame:
     """Non-NULL values outside each column's list; values are compared as stored."""
-    return count_violations(
-        df, table,
-        {c: F.col(c).isNotNull() & ~F.col(c).isin(list(vals)) for c, vals in accepted.items()},
-    )
+    return count_violations(df, table, {c: outside(c, vals) for c, vals in accepted.items()})
 
 
 def check_range(df: DataFrame, table: str, column: str, minimum: float, inclusive: bool = False) -> DataFrame:
@@ -201,8 +209,8 @@ def check_plausible_hours(labour: DataFrame, limit: float = 24.0) -> DataFrame:
     )
 
 
-def check_unit_converted(labour: DataFrame, limit: float = 24.0) -> DataFrame:
-    """Bookings sourced in seconds that did not shrink, exceed the limit, or lack the flag."""
+def unit_fault(limit: float = 24.0) -> Column:
+    """Why a booking sourced in seconds counts as not converted; NULL if it is, or was in hours."""
     not_shrunk = ~(F.col("work_hours") < F.col("work_hours_as_sourced"))
     over = ~(F.col("work_hours") <= limit)
     no_flag = ~(F.col("was_unit_converted") == 1)
@@ -211,19 +219,24 @@ def check_unit_converted(labour: DataFrame, limit: float = 24.0) -> DataFrame:
         .when(F.coalesce(over, F.lit(True)), "over_24h")
         .when(F.coalesce(no_flag, F.lit(True)), "flag_missing")
     )
-    return (
-        labour.where(F.col("source_hours_unit") == "SEC")
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("company_key", "employee_code", "booked_at", "work_hours", "work_hours_as_sourced", "reason")
+    return F.when(F.col("source_hours_unit") == "SEC", reason)
+
+
+def check_unit_converted(labour: DataFrame, limit: float = 24.0) -> DataFrame:
+    """Bookings sourced in seconds that did not shrink, exceed the limit, or lack the flag."""
+    return labour.withColumn("reason", unit_fault(limit)).where(F.col("reason").isNotNull()).select(
+        "company_key", "employee_code", "booked_at", "work_hours", "work_hours_as_sourced", "reason"
     )
 
 
+def stray_variance() -> Column:
+    """An unbooked operation that carries an hours variance percentage."""
+    return (F.col("has_actual_booking") == 0) & F.col("hours_variance_pct").isNotNull()
+
+
 def check_variance_null(variance: DataFrame) -> DataFrame:
     """Unbooked operations that still carry an hours variance percentage."""
-    return variance.where(
-        (F.col("has_actual_booking") == 0) & F.col("hours_variance_pct").isNotNull()
-    ).select("company_key", "production_order", "operation_seq", "hours_variance_pct")
+    return variance.where(stray_variance()).select("company_key", "production_order", "operation_seq", "hours_variance_pct")
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -7,8 +7,9 @@ that folder. ``quality_suite`` runs every declared check and grades it PASS, WAR
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import quality as Q
@@ -67,6 +68,13 @@ GRAINS = [
     ("variance_grain", "fct_labour_variance", ["company_key", "production_order", "operation_seq"], 0, 0),
 ]
 
+# Fact columns that hold date keys, and the key of the epoch placeholder.
+DATE_KEYS = [
+    ("fct_inventory_cost", "txn_date_key"), ("fct_labour_hours", "booked_date_key"),
+    ("fct_lead_time", "ordered_date_key"), ("fct_lead_time", "completed_date_key"),
+]
+EPOCH_KEY = 19700101
+
 FUTURE_CHECK_NOW = dt.datetime(2024, 12, 31, 0, 0, 0)
 
 # Further declarations graded by the full suite (the check queries above report the
@@ -188,14 +196,7 @@ def check_reconciles(spark: SparkSession, folder: str) -> DataFrame:
 def check_no_epoch_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact date keys pointing at the epoch placeholder (empty when the build is right)."""
     wh = Warehouse(spark, folder)
-    return Q.check_no_epoch_keys(
-        [
-            (wh.fct_inventory_cost, "fct_inventory_cost", "txn_date_key"),
-            (wh.fct_labour_hours, "fct_labour_hours", "booked_date_key"),
-            (wh.fct_lead_time, "fct_lead_time", "ordered_date_key"),
-            (wh.fct_lead_time, "fct_lead_time", "completed_date_key"),
-        ]
-    )
+    return Q.check_no_epoch_keys([(wh.model(table), table, column) for table, column in DATE_KEYS])
 
 
 def check_no_future_dates(spark: SparkSession, folder: str, now: dt.datetime = FUTURE_CHECK_NOW) -> DataFrame:
@@ -219,48 +220,46 @@ def check_variance_null(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_variance_null(Warehouse(spark, folder).fct_labour_variance)
 
 
+def _row_rules() -> dict[str, list[tuple[str, Column]]]:
+    """Every rule that a single row can break, by table; equal names add up to one check."""
+    rules: dict[str, list[tuple[str, Column]]] = defaultdict(list)
+    for table, columns in SUITE_NOT_NULL.items():
+        rules[table] += [(f"not_null.{table}.{c}", F.col(c).isNull()) for c in columns]
+    for table, accepted in SUITE_ACCEPTED.items():
+        rules[table] += [(f"accepted_values.{table}.{c}", Q.outside(c, values)) for c, values in accepted.items()]
+    for table, column in DATE_KEYS:
+        rules[table].append(("no_epoch_keys", F.col(column) == EPOCH_KEY))
+    rules["fct_labour_variance"] += [
+        ("range.fct_labour_variance.planned_hours", F.col("planned_hours") <= 0), ("variance_null", Q.stray_variance()),
+    ]
+    rules["fct_labour_hours"] += [("plausible_hours", F.col("work_hours") > 24), ("unit_converted", Q.unit_fault().isNotNull())]
+    return rules
+
+
 def quality_suite(wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:
-    """Every declared check, graded: (check_name, violations, status)."""
+    """Every declared check, graded: (check_name, violations, status).
+
+    All rules on single rows are counted in one pass over each table.
+    """
     def named(df: DataFrame, kind: str) -> DataFrame:
         return df.select(
             F.concat_ws(".", F.lit(kind), "table_name", "column_name").alias("check_name"), "violations", "status"
         )
 
-    singular = [
-        ("reconciles", Q.check_reconciles(wh.fct_inventory_cost, wh.raw("inventory_cost_txn"))),
-        ("no_epoch_keys", check_no_epoch_keys_frame(wh)),
-        ("no_future_dates", Q.check_no_future_dates(wh.fct_inventory_cost, wh.dim_company, now)),
-        ("plausible_hours", Q.check_plausible_hours(wh.fct_labour_hours)),
-        ("unit_converted", Q.check_unit_converted(wh.fct_labour_hours)),
-        ("variance_null", Q.check_variance_null(wh.fct_labour_variance)),
-    ]
-    singular_counts = [
-        df.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-            F.lit(name).alias("check_name"), "violations", Q.severity("violations").alias("status")
-        )
-        for name, df in singular
-    ]
-    rng = Q.with_status(Q.check_range(wh.fct_labour_variance, "fct_labour_variance", "planned_hours", 0.0))
+    others = {
+        "reconciles": Q.check_reconciles(wh.fct_inventory_cost, wh.raw("inventory_cost_txn")),
+        "no_future_dates": Q.check_no_future_dates(wh.fct_inventory_cost, wh.dim_company, now),
+    }
+    counted = Q.union_all(
+        [Q.count_all(_table(wh, table), rules) for table, rules in _row_rules().items()]
+        + [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations") for name, df in others.items()]
+    )
     return Q.union_all(
         [
-            named(not_null_report(wh, SUITE_NOT_NULL), "not_null"),
+            Q.with_status(counted.groupBy("check_name").agg(F.sum("violations").cast("long").alias("violations"))),
             named(unique_report(wh, SUITE_UNIQUE), "unique"),
-            named(accepted_values_report(wh, SUITE_ACCEPTED), "accepted_values"),
             named(relationship_report(wh, SUITE_RELATIONSHIPS).drop("parent"), "relationship"),
-            named(rng, "range"),
             grain_report(wh),
-            *singular_counts,
-        ]
-    )
-
-
-def check_no_epoch_keys_frame(wh: Warehouse) -> DataFrame:
-    return Q.check_no_epoch_keys(
-        [
-            (wh.fct_inventory_cost, "fct_inventory_cost", "txn_date_key"),
-            (wh.fct_labour_hours, "fct_labour_hours", "booked_date_key"),
-            (wh.fct_lead_time, "fct_lead_time", "ordered_date_key"),
-            (wh.fct_lead_time, "fct_lead_time", "completed_date_key"),
         ]
     )
 
