@@ -22,7 +22,7 @@ def _trimmed_lines(text: Column) -> Column:
 
 def _filled(lines: Column) -> Column:
     """Positions of the lines that are not blank."""
-    return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i) != "")
+    return F.array_compact(F.transform(lines, lambda line, i: F.when(line != "", i)))
 
 
 def _windows(lines: Column, filled: Column) -> Column:
@@ -77,7 +77,7 @@ def _without_marked(docs: DataFrame, text: str, mark: str) -> DataFrame:
     """Take the marked lines out of ``text`` and count lines and removals."""
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     lines, filled, removed = (unused(docs, c) for c in ("lines", "filled", "removed"))
-    docs = docs.select(*others, F.split(F.col(text), "\n", -1).alias(lines), _filled(_trimmed_lines(F.col(text))).alias(filled))
+    docs = docs.select(*others, F.split(F.col(text), "\n", -1).alias(lines), F.when(F.col(mark).isNotNull(), _filled(_trimmed_lines(F.col(text)))).alias(filled))
     later, first = (_covered(F.col(mark)[c], F.col(filled)) for c in ("later", "first"))
     docs = docs.select(*others, lines, F.array_except(later, first).alias(removed))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
