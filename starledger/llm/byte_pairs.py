@@ -13,6 +13,9 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache, cached_property
 
@@ -27,9 +30,9 @@ from pyspark.sql import types as T
 #: signs with a space before them, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts are encoded in runs of about this many characters, so that their words share a trie.
-RUN_CHARS = 2 << 20
-#: Known word encodings are forgotten when there are more than this, to bound memory.
-MOST_KNOWN = 600_000
+RUN_CHARS = 1 << 20
+#: Known encodings of pieces and of words are forgotten when there are more than this, to bound memory.
+MOST_PIECES, MOST_WORDS = 500_000, 300_000
 
 
 def default_vocabulary() -> str:
@@ -44,6 +47,14 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def as_bytes(ids: Iterable[int]) -> bytes:
+    """A few ids as little-endian unsigned 32-bit integers; for few, faster than through NumPy."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 class Vocabulary:
     """Tokens by id, the order of merges, and special tokens that are cut out before anything else."""
 
@@ -74,7 +85,7 @@ class PieceEncoder:
     ``_encode_pieces`` of a subclass gives the token ids of texts without special tokens.
     """
 
-    odd_space = staticmethod(regex.compile(r" (?:\s|$)").search)
+    odd_space = staticmethod(re.compile(r" (?:\s|$)").search)
 
     def __init__(self, special: dict[str, int]) -> None:
         self.special = special
@@ -87,7 +98,7 @@ class PieceEncoder:
         raise NotImplementedError
 
     def _learn(self, bare: set[str], after_space: set[str]) -> None:
-        if len(self.bare) + len(self.after_space) > MOST_KNOWN:
+        if len(self.bare) + len(self.after_space) > MOST_PIECES:
             self.bare, self.after_space = {}, {}
         bare, after_space = list(bare - self.bare.keys()), list(after_space - self.after_space.keys())
         encoded = self._encode_pieces(bare + [" " + piece for piece in after_space])
@@ -133,6 +144,7 @@ class Encoder(PieceEncoder):
             if token and i not in special and (i not in self.parts or self._stay_apart(*self.parts[i][1:], self.parts[i][0])):
                 self.ids[token] = i
         self.sizes = self._sizes_by_ending()
+        self.known: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int, until: float) -> list[tuple[int, float]]:
         """The symbols that stand at one edge of a token while it is merged, each with the merge that ends it."""
@@ -178,13 +190,16 @@ class Encoder(PieceEncoder):
             while end:
                 found.append(last[end - 1])
                 end -= sizes[last[end - 1]]
-            encoded[name] = np.array(found[::-1], "<u4").tobytes()
+            encoded[name] = as_bytes(reversed(found))
         return encoded
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        if max(len(self.known), self.apart.cache_info().currsize) > MOST_WORDS:
+            self.known = {}
+            self.apart.cache_clear()
         cuts = [self.words.findall(piece) for piece in pieces]
-        encoded = self._encode_words({word for words in cuts for word in words})
-        return [b"".join(map(encoded.__getitem__, words)) for words in cuts]
+        self.known |= self._encode_words({word for words in cuts for word in words} - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, words)) for words in cuts]
 
 
 def in_runs(texts: Iterable[str | None]) -> Iterator[list[str]]:

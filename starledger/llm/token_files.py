@@ -16,45 +16,50 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from starledger.llm.byte_pairs import PieceEncoder, in_runs
+from starledger.llm.byte_pairs import WORDS, PieceEncoder, Vocabulary, as_bytes, in_runs
+from starledger.sources.extracts import written_once
 
 #: A block ends with the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 18
 #: Tokens between two kept bit positions.
-STEP = 128
+STEP = 64
 #: Longest code in bits; longer only if there are too many ids for it.
 LONGEST = 18
 
-BLOCKS = "part int, first_token long, n_tokens long, keys array<long>, sizes array<long>, bits binary, positions array<long>"
+DOCUMENTS = "part int, first_token long, n_tokens long, keys array<long>, sizes array<long>"
+UNPACKED, BLOCKS = f"{DOCUMENTS}, ids binary", f"{DOCUMENTS}, bits binary, positions array<long>"
 
 
-class LibraryEncoder(PieceEncoder):
-    """Encodes new pieces with the tokenizers library."""
+class MergeEncoder(PieceEncoder):
+    """Encodes new pieces with tiktoken, which needs a fraction of the tokenizers library's time for the same merges."""
 
-    def __init__(self, library: Tokenizer) -> None:
-        super().__init__({t.content: i for i, t in library.get_added_tokens_decoder().items()})
-        library.no_truncation()
-        library.no_padding()
-        self.library = library
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__(vocabulary.special)
+        merged = [whole for _, _, whole in vocabulary.merges]
+        single = [i for i, token in enumerate(vocabulary.tokens) if len(token) == 1]
+        self.ids = single + merged  # tiktoken numbers tokens in the order of their merges
+        ranks = {vocabulary.tokens[i]: rank for rank, i in enumerate(self.ids)}
+        self.library = tiktoken.Encoding("merges", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch(pieces, add_special_tokens=False)]
+        encode, own_id = self.library.encode_ordinary, self.ids.__getitem__
+        return [as_bytes(map(own_id, encode(piece))) for piece in pieces]
 
 
-class StoredTokenizer:
-    """A tokenizer file's text; each process makes one encoder of it and keeps that from task to task."""
+class StoredVocabulary:
+    """A vocabulary to broadcast; each process makes one encoder of it and keeps that from task to task."""
 
     def __init__(self, path: str) -> None:
-        self.text = Tokenizer.from_file(path).to_str()
+        self.vocabulary = Vocabulary(path)
 
     @cached_property
-    def encoder(self) -> LibraryEncoder:
-        return LibraryEncoder(Tokenizer.from_str(self.text))
+    def encoder(self) -> MergeEncoder:
+        return MergeEncoder(self.vocabulary)
 
 
 def code_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
@@ -123,80 +128,83 @@ class Code:
     def unpack(self, bits: bytes, positions: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` ids that ``pack`` packed, decoded from all kept positions side by side."""
         ids, sizes = self.by_bits
-        raw = np.frombuffer(bits + bytes(8), np.uint8).astype(np.uint32)
+        spare = bytes(STEP * self.longest // 8 + 8)  # the last stretch may be shorter: what it reads beyond is cut off
+        raw = np.frombuffer(bits + spare, np.uint8).astype(np.uint32)
         window = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]
-        at, out, mask = positions.astype(np.int64), np.zeros((len(positions), STEP), np.uint32), (1 << self.longest) - 1
-        for i in range(min(STEP, count)):
-            at = np.minimum(at, 8 * len(bits))  # the last stretch may be shorter
-            seen = window[at >> 3] >> (32 - self.longest - (at & 7)).astype(np.uint32) & np.uint32(mask)
-            out[:, i] = ids[seen]
-            at = at + sizes[seen]
-        return out.ravel()[:count]
+        at, out, unused = positions.astype(np.int64), np.zeros((STEP, len(positions)), np.uint32), np.uint32(32 - self.longest)
+        for found in out[: min(STEP, count)]:
+            seen = window[at >> 3] << (at & 7).astype(np.uint32) >> unused
+            found[:] = ids[seen]
+            at += sizes[seen]
+        return out.T.ravel()[:count]
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: LibraryEncoder, end: np.ndarray) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Keys and token ids (with the end id) of documents, a run at a time."""
-    for batch in batches:
-        keys, done = batch.column("key").to_pylist(), 0
-        for run in in_runs(t.as_py() for t in batch.column("text")):
-            yield keys[done : done + len(run)], [np.concatenate([np.frombuffer(ids, "<u4"), end]) for ids in encoder.encode(run)]
-            done += len(run)
-
-
-def _blocks(documents: Iterator[tuple[list, list[np.ndarray]]], code: Code) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], encoder: MergeEncoder, end: bytes) -> Iterator[pa.RecordBatch]:
+    """Documents in order, in runs of about ``BLOCK_TOKENS`` tokens; the ids are not packed yet."""
     part, first = TaskContext.get().partitionId(), 0
     keys, ids, size = [], [], 0
 
     def block() -> pa.RecordBatch:
-        joined = np.concatenate(ids)
-        bits, positions = code.pack(joined)
-        row = (part, first, len(joined), keys, [len(i) for i in ids], bits, positions.tolist())
-        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], [c.split()[0] for c in BLOCKS.split(", ")])
-
-    for run_keys, run_ids in documents:
-        for key, own in zip(run_keys, run_ids, strict=True):
-            keys.append(key)
-            ids.append(own)
-            size += len(own)
-            if size >= BLOCK_TOKENS:
-                yield block()
-                first += size
-                keys, ids, size = [], [], 0
+        return _record((part, first, size, keys, [len(i) // 4 for i in ids], b"".join(ids)), UNPACKED)
+
+    for batch in batches:
+        batch_keys = iter(batch.column("key").to_pylist())
+        for run in in_runs(t.as_py() for t in batch.column("text")):
+            for own in encoder.encode(run):
+                keys.append(next(batch_keys))
+                ids.append(own + end)
+                size += len(ids[-1]) // 4
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    first += size
+                    keys, ids, size = [], [], 0
     if keys:
         yield block()
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, text: str = "text", key: str = "doc_id") -> None:
-    """Encode every text with the tokenizer file ``tokenizer`` and write the ids to ``folder``.
+def _record(row: tuple, columns: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    names, types = zip(*(column.split() for column in columns.split(", ")), strict=True)
+    return pa.RecordBatch.from_arrays([pa.array([value], kinds[kind]) for value, kind in zip(row, types, strict=True)], list(names))
 
-    ``key`` is a long; documents are written in its ascending order, nulls first, and rows
-    that repeat a key in the order of their texts. ``end_id`` follows each document. A null
-    text is encoded as an empty one. The texts are encoded twice, once for the counts, which
-    takes less than storing the ids in between. What reaches the driver is one number per
-    different id and partition.
-    """
-    spark = docs.sparkSession
-    stored, end = spark.sparkContext.broadcast(StoredTokenizer(tokenizer)), np.array([end_id], np.uint32)
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for _, ids in _encoded(batches, stored.value.encoder, end):
-            more = np.bincount(np.concatenate(ids) if ids else [], minlength=len(counts))
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each id occurs in a task's blocks."""
+    counts = np.zeros(0, np.int64)
+    for batch in batches:
+        for ids in batch.column("ids"):
+            more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
             more[: len(counts)] += counts
             counts = more
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+
+
+def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int, text: str = "text", key: str = "doc_id") -> None:
+    """Encode every text with the vocabulary file ``vocabulary`` and write the ids to ``folder``.
 
-    counted = texts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow()
+    The ids are those of the tokenizers library. ``key`` is a long; documents are written in
+    its ascending order, nulls first, and rows that repeat a key in the order of their texts.
+    ``end_id`` follows each document. A null text is encoded as an empty one. What reaches
+    the driver is one number per different id and partition.
+    """
+    spark = docs.sparkSession
+    stored, end = spark.sparkContext.broadcast(StoredVocabulary(vocabulary)), end_id.to_bytes(4, "little")
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key", "text")
+    blocks = written_once(texts.mapInArrow(lambda batches: _blocks(batches, stored.value.encoder, end), UNPACKED), "token-ids")
+    counted = blocks.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow()
     ids, counts = (counted.column(c).to_numpy().astype(np.int64) for c in ("id", "n"))
     lengths = code_lengths(counts, max(LONGEST, len(ids).bit_length()))
-    codes = spark.createDataFrame(pa.table({"id": ids, "length": lengths}))
-    codes.coalesce(1).write.parquet(f"{folder}/codes")
+    spark.createDataFrame(pa.table({"id": ids, "length": lengths})).coalesce(1).write.parquet(f"{folder}/codes")
     code = spark.sparkContext.broadcast(Code(ids, lengths))
-    ordered = texts.repartitionByRange("key").sortWithinPartitions("key", "text")
-    ordered.mapInArrow(lambda b: _blocks(_encoded(b, stored.value.encoder, end), code.value), BLOCKS).write.parquet(f"{folder}/blocks")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                bits, positions = code.value.pack(np.frombuffer(row.pop("ids"), "<u4"))
+                yield _record((*row.values(), bits, positions.tolist()), BLOCKS)
+
+    blocks.mapInArrow(pack, BLOCKS).write.parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

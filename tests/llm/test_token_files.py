@@ -36,7 +36,7 @@ def test_code_lengths():
     assert code_lengths(2 ** np.arange(4), 2).tolist() == [2, 2, 2, 2]
 
 
-@pytest.mark.parametrize("count", [1, 2, 127, 128, 129, 5000])
+@pytest.mark.parametrize("count", [1, 2, 63, 64, 65, 5000])
 def test_packed_ids_come_back(count):
     rng = np.random.default_rng(count)
     ids = np.minimum(rng.zipf(1.3, count), 70_000)
