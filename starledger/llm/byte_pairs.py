@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts are encoded in runs of about this many characters, so that their words share a trie.
 RUN_CHARS = 1 << 20
-#: Known encodings of pieces and of words are forgotten when there are more than this, to bound memory.
-MOST_PIECES, MOST_WORDS = 500_000, 300_000
+#: Known pieces, and pairs of tokens, are forgotten when there are more than this, to bound memory.
+MOST_PIECES, MOST_PAIRS = 500_000, 300_000
 
 
 def default_vocabulary() -> str:
@@ -144,7 +144,6 @@ class Encoder(PieceEncoder):
             if token and i not in special and (i not in self.parts or self._stay_apart(*self.parts[i][1:], self.parts[i][0])):
                 self.ids[token] = i
         self.sizes = self._sizes_by_ending()
-        self.known: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int, until: float) -> list[tuple[int, float]]:
         """The symbols that stand at one edge of a token while it is merged, each with the merge that ends it."""
@@ -194,12 +193,11 @@ class Encoder(PieceEncoder):
         return encoded
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        if max(len(self.known), self.apart.cache_info().currsize) > MOST_WORDS:
-            self.known = {}
+        if self.apart.cache_info().currsize > MOST_PAIRS:
             self.apart.cache_clear()
         cuts = [self.words.findall(piece) for piece in pieces]
-        self.known |= self._encode_words({word for words in cuts for word in words} - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in cuts]
+        encoded = self._encode_words({word for words in cuts for word in words})
+        return [b"".join(map(encoded.__getitem__, words)) for words in cuts]
 
 
 def in_runs(texts: Iterable[str | None]) -> Iterator[list[str]]:
