@@ -1,4 +1,4 @@
-"""Line deduplication: of any three consecutive lines that occur again, only the first occurrence stays.
+"""Line deduplication: three consecutive lines that stand somewhere before are removed.
 
 Navigation blocks, disclaimers and quoted passages repeat over documents that are otherwise
 different. Windows of three lines overlap, so a longer repeated block is found whatever its
@@ -36,9 +36,15 @@ def _windows(lines: Column, filled: Column) -> Column:
     return F.transform(starts, window)
 
 
-def _covered(starts: Column, filled: Column) -> Column:
-    """The line positions inside the windows that begin at ``starts``."""
-    return F.flatten(F.transform(starts, lambda i: F.transform(F.array(*[i + k for k in range(WINDOW)]), lambda j: F.get(filled, j))))
+def _covered(runs: Column, filled: Column) -> Column:
+    """The line positions inside ``runs`` of non-blank lines, each once.
+
+    ``filled`` is bound by a lambda of its own, or Spark may compute it anew for each line.
+    """
+    def positions(of: Column) -> Column:
+        return F.flatten(F.transform(runs, lambda run: F.transform(F.sequence(run["from"], run["to"]), lambda j: F.get(of, j))))
+
+    return F.array_distinct(F.get(F.transform(F.array(filled), positions), 0))
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -47,10 +53,12 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     Adds ``n_lines`` and ``n_removed`` (replacing columns of these names); every row stays,
     in any order, with its other columns. Lines are compared without white space at their
     ends; blank lines are skipped when windows are formed and are never removed. The first
-    occurrence is the one with the smallest key, then text hash, then position; its lines
-    stay even where a later occurrence overlaps them. Rows that repeat both key and text
-    count as one document. A null text stays null with zero lines; a text of fewer than
-    three non-blank lines has no window and stays as it is.
+    occurrence is the one with the smallest key, then text hash, then position; where a later
+    occurrence of the same window overlaps it, the shared lines stay. A first occurrence can
+    lose lines to other windows that began earlier, but an earlier copy of every removed line
+    stays. Rows that repeat both key and text count as one document. A null text stays null
+    with zero lines; a text of fewer than three non-blank lines has no window and stays as it
+    is.
     """
     text_hash, mark, marked_key, marked_hash = (unused(docs, c) for c in ("text_hash", "marks", "marked_key", "marked_hash"))
     docs = docs.withColumn(text_hash, F.xxhash64(text))
@@ -61,13 +69,14 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
         windows.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("not first <=> last").drop("last"),
         "repeated-windows",
     )
-    start, is_first = F.col("place.start"), F.col("place").eqNullSafe(F.col("first"))
+    place, first = F.col("place"), F.col("first")
+    overlaps = place["key"].eqNullSafe(first["key"]) & (place["hash"] == first["hash"])
+    begin = F.when(overlaps, F.greatest(place["start"], first["start"] + WINDOW)).otherwise(place["start"])
     marks = (
         windows.join(repeated, ["h1", "h2"])
-        .groupBy(F.col("place.key").alias(marked_key), F.col("place.hash").alias(marked_hash))
-        .agg(F.collect_set(F.when(~is_first, start)).alias("later"), F.collect_set(F.when(is_first, start)).alias("first"))
-        .filter(F.size("later") > 0)
-        .select(marked_key, marked_hash, F.struct("later", "first").alias(mark))
+        .filter(~place.eqNullSafe(first))
+        .groupBy(place["key"].alias(marked_key), place["hash"].alias(marked_hash))
+        .agg(F.collect_set(F.struct(begin.alias("from"), (place["start"] + WINDOW - 1).alias("to"))).alias(mark))
     )
     same = F.col(key).eqNullSafe(F.col(marked_key)) & (F.col(text_hash) == F.col(marked_hash))
     return _without_marked(docs.join(marks, same, "left"), text, mark).drop(text_hash, mark, marked_key, marked_hash)
@@ -78,8 +87,7 @@ def _without_marked(docs: DataFrame, text: str, mark: str) -> DataFrame:
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     lines, filled, removed = (unused(docs, c) for c in ("lines", "filled", "removed"))
     docs = docs.select(*others, F.split(F.col(text), "\n", -1).alias(lines), F.when(F.col(mark).isNotNull(), _filled(_trimmed_lines(F.col(text)))).alias(filled))
-    later, first = (_covered(F.col(mark)[c], F.col(filled)) for c in ("later", "first"))
-    docs = docs.select(*others, lines, F.array_except(later, first).alias(removed))
+    docs = docs.select(*others, lines, _covered(F.col(mark), F.col(filled)).alias(removed))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
     rebuilt = F.array_join(F.transform(kept, lambda i: F.get(F.col(lines), i)), "\n")
     return docs.select(

@@ -8,27 +8,19 @@ from starledger.llm.line_dedup import drop_repeated_lines
 
 
 def by_hand(docs: dict[int, str]) -> dict[int, str]:
-    """Keep the first occurrence of each three-line window, in order of id and position."""
-    seen: dict[tuple[str, ...], int] = {}
-    counts: dict[tuple[str, ...], int] = {}
-    windows = {}
+    """Remove the lines of each three-line window that began before, in order of id and position."""
+    seen: dict[tuple[str, ...], tuple[int, list[int]]] = {}
+    out = {}
     for key, text in sorted(docs.items()):
         lines = text.split("\n")
         filled = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
-        windows[key] = [(tuple(lines[i].strip(" \t\r") for i in filled[j : j + 3]), filled[j : j + 3]) for j in range(len(filled) - 2)]
-        for w, _ in windows[key]:
-            counts[w] = counts.get(w, 0) + 1
-    out = {}
-    for key, text in sorted(docs.items()):
-        removed, kept = set(), set()
-        for w, places in windows[key]:
-            if w in seen:
-                removed.update(places)
-            else:
-                seen[w] = key
-                if counts[w] > 1:
-                    kept.update(places)
-        out[key] = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in removed - kept)
+        removed = set()
+        for j in range(len(filled) - 2):
+            places = filled[j : j + 3]
+            first_key, first_places = seen.setdefault(tuple(lines[i].strip(" \t\r") for i in places), (key, places))
+            if (first_key, first_places) != (key, places):
+                removed.update(set(places) - set(first_places if first_key == key else []))
+        out[key] = "\n".join(line for i, line in enumerate(lines) if i not in removed)
     return out
 
 
@@ -40,6 +32,12 @@ def test_matches_plain_python(spark):
     assert {r.doc_id: r.text for r in out.collect()} == by_hand(docs)
 
 
+def test_repeated_neighbours_do_not_keep_a_passage(spark):
+    docs = {1: "p\nq\nr", 2: "a\np\nq\nr\nb", 3: "a\np\nq\nr\nb"}
+    out = drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {1: "p\nq\nr", 2: "a\nb", 3: ""} == by_hand(docs)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a\nb\nc", 9), (None, "a\nb\nc", 8), (2, None, 7), (3, "", 6), (4, "q\na\nb\nc\nz", 5), (4, "q\na\nb\nc\nz", 5)]
     out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, marks int"))
