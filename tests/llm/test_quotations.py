@@ -33,6 +33,24 @@ def test_threads_of_a_conversation(spark):
     }
 
 
+def test_recurring_lines(spark):
+    turns = [
+        (1, 0, "a", "Hi all"), (1, 1, "b", "+1"), (1, 2, "c", "Hi all\n+1"),
+        (1, 3, "a", "> Hi all\n> +1\nfine"),  # only turn 2 said both
+        (1, 4, "b", "> +1\nwhy?"),  # the latest message that said it
+        (1, 5, "c", "One\nTwo\nHi all\n+1\nThree"), (1, 6, "a", "Two"), (1, 7, "a", "> Two\n>\n>> deeper\n> Hi all\nyes"),
+        (1, 8, "b", "> One\n> never said\n> Three\nwell"),  # no message has the whole passage
+    ]
+    out = {r.turn: r.reply_to for r in link_quotations(spark.createDataFrame(turns, SCHEMA)).collect()}
+    assert out == {0: None, 1: None, 2: None, 3: 2, 4: 2, 5: None, 6: None, 7: 5, 8: 5}
+
+
+def test_one_line_said_all_the_time(spark):
+    turns = [(1, i, "a", "+1" if i % 3 else "> +1\nyes") for i in range(3000)]
+    out = {r.turn: r.reply_to for r in link_quotations(spark.createDataFrame(turns, SCHEMA).repartition(8)).collect()}
+    assert out == {i: None if i % 3 or not i else i - 1 for i in range(3000)}
+
+
 def test_a_long_chain(spark):
     turns = [(7, i, "a", f"> line {i - 1}\nline {i}") for i in range(50)]
     out = {r.turn: (r.reply_to, r.thread, r.depth) for r in link_quotations(spark.createDataFrame(turns, SCHEMA)).collect()}
