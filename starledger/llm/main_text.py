@@ -3,11 +3,13 @@
 The first pass decides blocks by what stands in them: mostly links, or a menu, form, notice,
 advert or comment section, is boilerplate; enough text with the density of function words
 that running prose has is content. Short blocks and blocks with few function words stay
-open. The second pass gives an open block the label of its nearest decided neighbours.
+open; in a language whose function words aren't known, length alone decides. The second pass
+gives an open block the label of its nearest decided neighbour.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -32,9 +34,16 @@ FUNCTION_WORDS = frozenset(
     """.split()
 )
 
+#: Chinese, Japanese and Korean characters; each says about as much as three letters.
+DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 UNREAD = frozenset("script style template noscript svg math head title iframe object canvas".split())
+#: What a head can contain; anything else ends it.
+IN_HEAD = frozenset("title base link meta style script noscript template".split())
+#: Elements whose end tag is often left out: the next one ends them.
+ITEMS = frozenset("li dt dd td th tr".split())
 BOILERPLATE = frozenset("nav footer aside form button select textarea dialog menu".split())
 #: Words in a class or id that mark an element as boilerplate.
 MARKS = frozenset(
@@ -52,6 +61,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     in_article: bool = False
+    is_doubtful: bool = False  #: in an article inside an element whose class or id marks it as boilerplate
     is_boilerplate: bool = False
     is_heading: bool = False
 
@@ -61,9 +71,10 @@ class BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []  # open elements and what they are: unread, boilerplate, article or nothing
+        self.open: list[tuple[str, str]] = []  # open elements and what they are: unread, boilerplate, marked, article or nothing
         self.blocks = [Block()]
-        self.links = 0
+        self.link: int | None = None  # how many elements were open where the open link began
+        self.in_paragraph = self.link_in_paragraph = False
 
     def _role(self, tag: str, attributes: list[tuple[str, str | None]]) -> str:
         named = {k: v or "" for k, v in attributes}
@@ -73,24 +84,50 @@ class BlockParser(HTMLParser):
         if tag in ("article", "main") or named.get("role") == "main":
             return "boilerplate" if "comment" in marks else "article"
         in_article = any(role == "article" for _, role in self.open)
-        if tag in BOILERPLATE or tag == "header" and not in_article or marks & MARKS and tag not in ("html", "body") and not in_article:
+        if tag in BOILERPLATE or tag == "header" and not in_article:
             return "boilerplate"
-        return "boilerplate" if marks & (MARKS - {"header"}) and tag not in INLINE | {"html", "body"} else ""
+        if marks & MARKS and tag not in ("html", "body") and not in_article:
+            return "marked"
+        return "marked" if marks & (MARKS - {"header"}) and tag not in INLINE | {"html", "body"} else ""
 
     def _begin_block(self, tag: str = "") -> None:
-        roles = {role for _, role in self.open}
-        new = Block(in_article="article" in roles, is_boilerplate="boilerplate" in roles, is_heading=bool(re.fullmatch("h[1-6]", tag)))
+        roles = [role for _, role in self.open if role]
+        around = roles[: roles.index("article")] if "article" in roles else []
+        new = Block(
+            in_article="article" in roles,
+            is_doubtful="marked" in around,
+            is_boilerplate="boilerplate" in roles or "marked" in roles[len(around) :],
+            is_heading=bool(re.fullmatch("h[1-6]", tag)),
+        )
         if self.blocks[-1].parts:
             self.blocks.append(new)
         else:
             self.blocks[-1] = new
 
+    def _end_head(self) -> None:
+        heads = [i for i, (name, _) in enumerate(self.open) if name == "head"]
+        if heads:
+            del self.open[heads[0] :]
+
+    def _end_link(self, tag: str) -> None:
+        """Close a link that was left open when the block around it ends, at the start or end of the block-level ``tag``."""
+        if self.link is not None and tag not in INLINE:
+            next_item = tag in ITEMS and len(self.open) == self.link > 0 and self.open[-1][0] in ITEMS
+            if self.link_in_paragraph or len(self.open) < self.link or next_item:
+                self.link = None
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID - {"hr"}:
             return
-        self.links += tag == "a"
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self._end_head()
+        self._end_link(tag)
+        if tag not in INLINE:
+            self.in_paragraph = tag == "p"
+        if tag == "a":  # links can't be nested: a new one ends the last
+            self.link, self.link_in_paragraph = len(self.open), self.in_paragraph
         role = self._role(tag, attributes)
         if tag not in INLINE | {"p", "hr"} or role:
             self.open.append((tag, role))
@@ -101,29 +138,74 @@ class BlockParser(HTMLParser):
         self.handle_starttag(tag, attributes)  # outside void elements the slash has no meaning
 
     def handle_endtag(self, tag: str) -> None:
-        self.links = max(self.links - (tag == "a"), 0)
+        if tag == "a":
+            self.link = None
         ends = [i for i, (name, _) in enumerate(self.open) if name == tag]
         if ends:
             del self.open[ends[-1] :]
+        self._end_link(tag)
+        self.in_paragraph = self.in_paragraph and tag in INLINE
         if ends or tag not in INLINE:
             self._begin_block()
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
+            self._begin_block()
         if any(role == "unread" for _, role in self.open):
             return
         self.blocks[-1].parts.append(data)
-        if self.links:
+        if self.link is not None:
             self.blocks[-1].linked += len("".join(data.split()))
 
 
-def _first_pass(text: str, block: Block, marked: bool) -> bool | None:
-    """Content, boilerplate, or None while the block is open. ``marked``: the page says where its article is."""
-    letters = len(text.replace(" ", ""))
-    if block.is_boilerplate or marked and not block.in_article or block.linked > MOST_LINKED * letters:
-        return False
-    words = re.findall(r"\w+", text.lower())
-    share = sum(w in FUNCTION_WORDS for w in words) / max(len(words), 1)
-    return True if len(text) >= LEAST_CHARS and share >= LEAST_FUNCTION_WORDS else None
+def _settle_doubtful(blocks: list[tuple[str, Block]]) -> None:
+    """An article inside an element marked as boilerplate is the page's own if it is longer than all text outside.
+
+    ``has-sidebar`` marks a wrapper of the whole page, ``related`` one of short teasers.
+    """
+    sure = any(b.in_article and not b.is_doubtful and not b.is_boilerplate for _, b in blocks)
+    inside = sum(len(text) for text, b in blocks if b.is_doubtful and not b.is_boilerplate)
+    outside = sum(len(text) - b.linked for text, b in blocks if not b.is_doubtful and not b.is_boilerplate and b.in_article == sure)
+    for _, block in blocks:
+        block.is_boilerplate |= block.is_doubtful and inside <= outside
+
+
+def _first_pass(blocks: list[tuple[str, Block]]) -> list[bool | None]:
+    """For each block content, boilerplate, or None while it is open."""
+    decided: list[bool | None] = []
+    long: dict[int, tuple[int, int]] = {}  # function words and all words
+    for i, (text, block) in enumerate(blocks):
+        ruled_out = block.is_boilerplate or block.linked > MOST_LINKED * len(text.replace(" ", ""))
+        decided.append(False if ruled_out else None)
+        if not ruled_out and len(text) + 2 * len(DENSE.findall(text)) >= LEAST_CHARS:
+            words = re.findall(r"\w+", text.lower())
+            long[i] = sum(w in FUNCTION_WORDS for w in words), len(words)
+    language_known = sum(n for n, _ in long.values()) >= LEAST_FUNCTION_WORDS * sum(n for _, n in long.values())
+    for i, (known, words) in long.items():
+        if not language_known or known >= LEAST_FUNCTION_WORDS * max(words, 1):
+            decided[i] = True
+    return decided
+
+
+def _neighbours(decided: list[bool | None]) -> list[tuple[float, bool]]:
+    """For each block the distance and label of the last decided block up to it."""
+    found, distance, label = [], math.inf, False
+    for own in decided:
+        distance, label = (distance + 1, label) if own is None else (0, own)
+        found.append((distance, label))
+    return found
+
+
+def _second_pass(blocks: list[tuple[str, Block]], decided: list[bool | None]) -> list[bool]:
+    """Open blocks follow the nearest decided one, content if two are equally near; headings go with what they head."""
+    labels = []
+    for (_, block), left, right in zip(blocks, _neighbours(decided), reversed(_neighbours(decided[::-1])), strict=True):
+        if block.is_heading and right[0] < math.inf:
+            labels.append(right[1])
+        else:
+            labels.append(left[1] or right[1] if left[0] == right[0] else min(left, right)[1])
+    return labels
 
 
 def extract(html: str) -> str:
@@ -132,23 +214,12 @@ def extract(html: str) -> str:
     parser.feed(html)
     parser.close()
     blocks = [(text, b) for b in parser.blocks if (text := " ".join("".join(b.parts).split()))]
-    marked = any(b.in_article and not b.is_boilerplate for _, b in blocks)
-    decided = [_first_pass(text, b, marked) for text, b in blocks]
-    before, after, nearest = [], [], marked
-    for label in decided:  # the edges of a marked article count as content, those of a page don't
-        nearest = nearest if label is None else label
-        before.append(nearest)
-    nearest = marked
-    for label in reversed(decided):
-        nearest = nearest if label is None else label
-        after.append(nearest)
-    kept = []
-    for (text, block), label, left, right in zip(blocks, decided, before, reversed(after), strict=True):
-        if label is None:
-            label = marked or (right if block.is_heading else left and right)
-        if label:
-            kept.append(text)
-    return "\n".join(kept)
+    _settle_doubtful(blocks)
+    if any(b.in_article and not b.is_boilerplate for _, b in blocks):  # the page says where its article is
+        labels = [b.in_article and not b.is_boilerplate and b.linked <= MOST_LINKED * len(text.replace(" ", "")) for text, b in blocks]
+    else:
+        labels = _second_pass(blocks, _first_pass(blocks))
+    return "\n".join(text for (text, _), label in zip(blocks, labels, strict=True) if label)
 
 
 @F.arrow_udf(T.StringType())

@@ -25,6 +25,50 @@ def test_unmarked_page():
     assert extract(UNMARKED) == f"A title\n{PROSE}\nShort one.\n{PROSE}"
 
 
+def test_unmarked_pages_in_other_languages():
+    texts = {
+        "Italian": "Nella primavera successiva gli abitanti costruirono tre ponti nuovi sopra quel fiume, perché quelli vecchi erano crollati.",
+        "Polish": "Wiosną mieszkańcy zbudowali trzy nowe mosty nad rzeką, ponieważ stare zawaliły się podczas zimowej powodzi.",
+        "Russian": "Весной жители построили три новых моста через реку, потому что старые обрушились во время зимнего паводка.",
+        "Chinese": "第二年春天,居民们在河上修建了三座新桥,因为旧桥在冬季的洪水中倒塌了。",
+    }
+    for text in texts.values():
+        page = f'<body><div class="menu">{text}</div><div><a href="/">{text}</a></div><h1>1932</h1><p>{text}</p><p>{text}</p><footer>{text}</footer>'
+        assert extract(page) == f"1932\n{text}\n{text}"
+
+
+def test_short_last_paragraph():
+    assert extract(f"<body><nav>Menu</nav><p>{PROSE}</p><p>It still stands.</p><footer>Imprint</footer>") == f"{PROSE}\nIt still stands."
+    assert extract(f"<body><p>{PROSE}</p><p>It still stands.</p>") == f"{PROSE}\nIt still stands."
+    assert extract(f"<body><p>{PROSE}</p><form>Name</form><p>Call now</p><p>Or write</p>") == PROSE
+
+
+def test_article_inside_marked_elements():
+    for wrapper in ("content has-sidebar", "no-sidebar"):
+        for tag in ("article", "main"):
+            page = f'<div class="{wrapper}"><{tag}><p>{PROSE}</p><div class="share">Share</div></{tag}><div class="sidebar">{PROSE}</div></div>'
+            assert extract(page) == PROSE
+    teaser = '<div class="related"><article>Read this too</article></div>'
+    assert extract(f"<article>{PROSE}</article>{teaser}") == extract(f"<p>{PROSE}</p>{teaser}") == PROSE
+
+
+def test_head_without_end_tag():
+    for start in ("<body>", "<body><div>", "<p>", ""):
+        assert extract(f"<html><head><title>T</title><meta charset=utf-8>{start}{PROSE}") == PROSE
+
+
+def test_links_without_end_tag():
+    for page in (
+        f'<p><a href="/x">Next</p><p>{PROSE}</p>',
+        f'<p><a href="/x">Next<p>{PROSE}',
+        f'<div><a href="/x">Next</div><div>{PROSE}</div>',
+        f'<ul><li><a href="/x">Next<li>{PROSE}</ul>',
+        f'<div><a href="/x">Next <a href="/y">Last</a></div>{PROSE}',
+    ):
+        assert extract(f"<article>{page}</article>") == PROSE
+    assert extract(f'<article><a href="/x"><p>{PROSE}</p><p>{PROSE}</p></a><p>Own text</p></article>') == "Own text"
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain", "<article>", "<article>a</div>b</article>c", "<p>&#0;&bogus;</p>", "<" * 50, "<script>x", "<article>" + "<div>" * 3000 + "deep"]
     found = spark.createDataFrame([(p,) for p in pages], "html string").select(main_text(F.col("html"))).collect()
