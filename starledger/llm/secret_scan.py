@@ -26,9 +26,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a run of these characters matches from its start, so these are the whole runs
 
-#: A name, an assignment sign, and a quoted literal, another name or a bare value.
+#: A name, an assignment sign, and a quoted literal, a bare value or another name. A name too short for a value isn't consumed, as it can be assigned itself.
 PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,99}+)["']?[ \t]{0,9}(?::=|=>|[:=])[ \t]{0,9}(?:"(?P<double>[^"\n]{6,500})"|'(?P<single>[^'\n]{6,500})'|(?P<bare>[\w.+/=$@!%*~^-]{6,500}))"""
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+(?:"(?P<double>[^"\n]{6,}+)"|'(?P<single>[^'\n]{6,}+)'|(?P<bare>[\w.+/=$@!%*~^-]{6,}+)|(?=(?P<short>[A-Za-z_]\w{0,4}+)(?![\w.+/=$@!%*~^-])))"""
 )
 #: How much each part of a name suggests a secret. Parts that mark a description of a secret count against it.
 NAME_WEIGHTS = {
@@ -37,6 +37,8 @@ NAME_WEIGHTS = {
     "count": -1.0, "expiry": -1.0, "expires": -1.0, "file": -0.6, "hint": -1.0, "label": -1.0, "length": -1.0, "name": -0.6, "path": -0.6, "type": -1.0, "url": -0.6,
 }
 PLACEHOLDER = re.compile(r"(?i)\$?\{|<|%\(|x{4,}|\*{3,}|\.{3}|change.?me|example|placeholder|your[-_ ]|none$|null$|true$|false$|undefined$|todo")
+#: The header of a private key in PEM form: its spaces don't make the literal prose.
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY")
 #: Least product of name weight and literal weight.
 LEAST_SCORE = 0.6
 
@@ -53,7 +55,7 @@ def name_weight(name: str) -> float:
 
 def literal_weight(literal: str) -> float:
     """From 0 to 1: how much a literal looks like a secret: few repeated characters, no prose, no placeholder."""
-    if PLACEHOLDER.search(literal) or literal.count(" ") > 1:
+    if PLACEHOLDER.search(literal) or literal.count(" ") > 1 and not PRIVATE_KEY.search(literal):
         return 0.0
     counts = Counter(literal)
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
@@ -61,15 +63,31 @@ def literal_weight(literal: str) -> float:
     return min(1.0, bits / 3.0) * (0.6 + 0.2 * min(mixed - 1, 2))
 
 
+def _add_names_of_names(literals: dict[str, set[tuple[int, int]]], sources: dict[str, set[str]]) -> None:
+    """Give names that lead to a literal only over other names an entry without literals of their own."""
+    users = defaultdict(set)
+    for name in sources.keys() - literals.keys():
+        for source in sources[name]:
+            users[source].add(name)
+    open_names = list(users.keys() & literals.keys())
+    while open_names:
+        for name in users.pop(open_names.pop(), ()):
+            if name not in literals:
+                literals[name] = set()
+                open_names.append(name)
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int, float]]:
     """Literals that reach a name of a secret, directly or over other names: (start, end, score)."""
     literals: dict[str, set[tuple[int, int]]] = defaultdict(set)  # by the name they are assigned to
     sources: dict[str, set[str]] = defaultdict(set)  # the names that a name is assigned
     for pair in PAIR.finditer(text):
         kind = pair.lastgroup
-        if kind == "bare" and pair["bare"].isidentifier():
-            sources[pair["name"]].add(pair["bare"])
-        literals[pair["name"]].add(pair.span(kind))
+        if kind in ("bare", "short") and pair[kind].isidentifier():
+            sources[pair["name"]].add(pair[kind])
+        if kind != "short":
+            literals[pair["name"]].add(pair.span(kind))
+    _add_names_of_names(literals, sources)
     best: dict[tuple[int, int], float] = {}
     for name in literals:
         weight, reached, open_names = name_weight(name), set(), [name]
