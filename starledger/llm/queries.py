@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import byte_pairs, decontamination, licenses, line_dedup, main_text, repetition, secret_scan, simhash, token_files
+from starledger.llm import (
+    byte_pairs, decontamination, language_id, licenses, line_dedup, main_text, repetition, secret_scan, simhash, token_files,
+)
 from starledger.sources.extracts import table_path, work_folder
 
 
@@ -92,3 +94,16 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
     )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones.
+
+    The other quarter (``held_out``, by a checksum of the document's id) shows how well it works.
+    """
+    docs = _read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language_id.predict(F.col("text"), language_id.learn_profiles(docs.filter(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
