@@ -114,11 +114,10 @@ def predict(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Colu
     there are no profiles. Of equally close languages the alphabetically first is taken.
     ``profiles`` comes from ``learn_profiles`` with the same ``size``.
     """
-    langs = [r.lang for r in profiles.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect()]
-    if len(langs) > MOST_LANGUAGES:
+    rows = profiles.limit(MOST_LANGUAGES * size + 1).toPandas()
+    langs = sorted(set(rows["lang"]))
+    if len(rows) > MOST_LANGUAGES * size or len(langs) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} different languages: is the label column right?")
-    langs.sort()
-    rows = profiles.toPandas()
     known = np.unique(rows["gram"].to_numpy(np.int64))
     places = np.full((len(langs), len(known)), float(size))
     places[np.searchsorted(langs, rows["lang"].to_numpy(str)) if langs else [], np.searchsorted(known, rows["gram"])] = rows["place"]
