@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions import round_to
+from starledger.operators.joins import same_keys
 from starledger.operators.stats import group_quantile
 from starledger.sources.extracts import written_once
 
@@ -82,14 +83,9 @@ def robust_z_by_group(
     return sizes.join(wide, "_g", "left")
 
 
-def build_features(fact: DataFrame, features: Sequence[str] = tuple(FEATURE_COLUMNS)) -> DataFrame:
-    """The per-row features of live inventory rows, with identifying columns.
-
-    Refuses a feature list naming the quantity-reliability flag or the recomputed amount.
-    Items' medians are computed only if a feature judges a row against its item.
-    """
-    refuse_leaky(features)
-    live = fact.where(F.col("is_deleted") == 0).select(
+def live_measures(fact: DataFrame) -> DataFrame:
+    """Live inventory rows with their source codes and measures: what all features are made of."""
+    return fact.where(F.col("is_deleted") == 0).select(
         "company_key",
         F.col("source_item_code").alias("item_code"),
         F.col("source_warehouse_code").alias("warehouse_code"),
@@ -97,12 +93,44 @@ def build_features(fact: DataFrame, features: Sequence[str] = tuple(FEATURE_COLU
         "txn_timestamp", "line_seq", "quantity", "unit_cost", "transaction_amount",
         F.col("is_wip").cast("double").alias("is_wip"),
     )
-    if ITEM_FEATURES.intersection(features):
-        # the narrow live rows are read by several passes (medians, deviations, sizes, output):
-        # compute them once
-        live = written_once(live, "live-inventory")
-        stats = robust_z_by_group(live, "item_code", ["unit_cost", "quantity", "transaction_amount"])
-        live = live.join(stats, live["item_code"].eqNullSafe(stats["_g"]), "left").drop("_g")
+
+
+def item_statistics(live: DataFrame) -> DataFrame:
+    """Per item, the number of rows and the medians and deviations its rows are judged by."""
+    return robust_z_by_group(live, "item_code", ["unit_cost", "quantity", "transaction_amount"])
+
+
+def build_features(fact: DataFrame, features: Sequence[str] = tuple(FEATURE_COLUMNS)) -> DataFrame:
+    """The per-row features of live inventory rows, with identifying columns.
+
+    Refuses a feature list naming the quantity-reliability flag or the recomputed amount.
+    Items' medians are computed only if a feature judges a row against its item.
+    """
+    refuse_leaky(features)
+    live = live_measures(fact)
+    if not ITEM_FEATURES.intersection(features):
+        return live.select(*ID_COLUMNS, *features_of(features))
+    # the narrow live rows are read by several passes (medians, deviations, sizes, output):
+    # compute them once
+    live = written_once(live, "live-inventory")
+    return features_by_item(live, item_statistics(live), features)
+
+
+def features_by_item(
+    live: DataFrame, statistics: DataFrame, features: Sequence[str] = tuple(FEATURE_COLUMNS), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Features of rows from ``live_measures``, judged by statistics that may come from other rows.
+
+    A row without an item code, or whose item has no statistics, has 0 transactions, z-scores
+    of 0 and a price ratio of 1. ``keep`` names further columns of ``live`` to pass on.
+    """
+    refuse_leaky(features)
+    joined = live.join(statistics, same_keys([live["item_code"]], [statistics["_g"]]), "left").drop("_g")
+    return joined.select(*ID_COLUMNS, *keep, *features_of(features))
+
+
+def features_of(features: Sequence[str]) -> list[Column]:
+    """The expression of each feature over live measures, joined to item statistics where it needs them."""
 
     def z(v: str) -> F.Column:
         med, mad = F.col(f"{v}_median"), F.col(f"{v}_mad")
@@ -119,7 +147,7 @@ def build_features(fact: DataFrame, features: Sequence[str] = tuple(FEATURE_COLU
         "hour_of_day": F.hour("txn_timestamp").cast("double"),
         "item_txn_count": F.col("_rows").cast("double"),
     }
-    return live.select(*ID_COLUMNS, *[_finite(values.get(f, F.col(f))).alias(f) for f in features])
+    return [_finite(values.get(f, F.col(f))).alias(f) for f in features]
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ so the result survives executor loss and carries no lineage back to the extracts
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from starledger.operators.evaluate import with_contamination_flag
 from starledger.operators.joins import attach_scalars
 from starledger.plans import anomalies as A
 from starledger.plans.checks import quality_suite
-from starledger.plans.warehouse import MODELS, Warehouse
+from starledger.plans.warehouse import DIMENSIONS, FACTS, MODELS, Warehouse
 from starledger.sources.extracts import (
     check_schema,
     list_extracts,
@@ -64,6 +65,30 @@ def land_raw_extracts(spark: SparkSession, folder: str, target: str | None = Non
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
+def write_marts(wh: Warehouse, target: str) -> list[tuple[str, int]]:
+    """Write every dimension and fact to ``<target>/marts`` and let ``wh`` serve it from there.
+
+    Tables that don't read each other are written at the same time: most are small, and their
+    jobs leave cores idle. Returns (model, row count) in the order of ``MODELS``.
+    """
+
+    def write(name: str) -> int:
+        path = f"{target}/marts/{name}"
+        df = wh.model(name)
+        if name in FACT_DATE_KEYS:
+            # rows clustered by date inside each file: date filters skip row groups
+            df = df.sortWithinPartitions(FACT_DATE_KEYS[name])
+        rows = write_table(df, path)
+        wh.use_table(name, wh.spark.read.parquet(path))
+        return rows
+
+    counts = {}
+    with ThreadPoolExecutor(4) as pool:
+        for together in (DIMENSIONS, [f for f in FACTS if f != "fct_labour_variance"], ["fct_labour_variance"]):
+            counts |= zip(together, pool.map(write, together))
+    return [(name, counts[name]) for name in MODELS]
+
+
 def build_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the star schema from the extracts, then run the quality suite on what was written.
 
@@ -80,15 +105,7 @@ def build_warehouse(spark: SparkSession, folder: str, target: str | None = None)
         "labour_union",
     ):
         wh.model(stg).createOrReplaceTempView(stg)
-    counts = []
-    for name in MODELS:
-        path = f"{target}/marts/{name}"
-        df = wh.model(name)
-        if name in FACT_DATE_KEYS:
-            # rows clustered by date inside each file: date filters skip row groups
-            df = df.sortWithinPartitions(FACT_DATE_KEYS[name])
-        counts.append((name, write_table(df, path)))
-        wh.use_table(name, spark.read.parquet(path))
+    counts = write_marts(wh, target)
     write_table(quality_suite(wh), f"{target}/quality")
     return spark.createDataFrame(counts, "model string, row_count bigint")
 
