@@ -2,8 +2,8 @@
 
 A price is judged against the same item's own history: robust z-scores (median and
 median absolute deviation per item), the ratio to the item's median price, and the
-group size. Medians are exact and computed by ``group_quantile``, which never gathers
-an item's rows into one task, so an item holding a large share of all rows is fine.
+group size. Medians are exact. An item with very many rows is ranked by ``group_quantile``,
+which never gathers them into one task, so one holding a large share of all rows is fine.
 """
 
 from __future__ import annotations
@@ -54,19 +54,24 @@ def _finite(c) -> F.Column:
     return F.when(c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")), F.lit(0.0)).otherwise(c)
 
 
-def robust_z_by_group(
-    rows: DataFrame, group: str, values: Sequence[str], min_rows: int = MIN_ITEM_ROWS
-) -> DataFrame:
-    """Per group and value column: median, MAD and row count, exact and skew-safe.
+def _number(v: str) -> Column:
+    """A value as a double; NaN counts as missing."""
+    return F.nanvl(F.col(v).cast("double"), F.lit(None).cast("double"))
 
-    Returns one row per group with ``<v>_median`` and ``<v>_mad`` for each value and
-    ``_rows`` (rows in the group, NULL values included).
-    """
-    long = rows.select(
-        F.col(group).alias("_g"),
-        F.explode(F.array(*[F.struct(F.lit(v).alias("_m"), F.col(v).cast("double").alias("_x")) for v in values]))
-        .alias("_p"),
-    ).select("_g", "_p._m", "_p._x")
+
+def _medians_in_place(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Medians and deviations of groups (column ``_g``) that each fit into a task: two shuffles for all values."""
+    rows = rows.select("_g", *[_number(v).alias(v) for v in values])
+    medians = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_rows"), *[F.median(v).alias(f"{v}_median") for v in values])
+    known = [F.first(c).alias(c) for c in medians.columns[1:]]
+    deviations = [F.median(F.abs(F.col(v) - F.col(f"{v}_median"))).alias(f"{v}_mad") for v in values]
+    return rows.join(medians, "_g").groupBy("_g").agg(*known, *deviations)
+
+
+def _medians_by_ranking(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The same for groups of any size: each is ranked in pieces by many tasks."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(v).alias("_m"), F.col(v).cast("double").alias("_x")) for v in values]))
+    long = rows.select("_g", pairs.alias("_p")).select("_g", "_p._m", "_p._x")
     # medians are one row per group and value: small, written once and reused twice
     med = written_once(
         group_quantile(long, ["_g", "_m"], "_x", 0.5, out="_med").select("_g", "_m", "_med"), "item-medians"
@@ -79,10 +84,27 @@ def robust_z_by_group(
     wide = written_once(stats, "item-statistics").groupBy("_g").pivot("_m", list(values)).agg(
         F.first("_med").alias("median"), F.first("_mad").alias("mad")
     )
-    sizes = rows.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_rows"))
     return sizes.join(wide, "_g", "left")
 
 
+def robust_z_by_group(rows: DataFrame, group: str, values: Sequence[str], most_in_task: int = 1_000_000) -> DataFrame:
+    """Per group and value column: median, MAD and row count, exact and skew-safe.
+
+    Returns one row per group with ``<v>_median`` and ``<v>_mad`` for each value and
+    ``_rows`` (rows in the group, NULL values included). Rows without a group are left out.
+    Groups of up to ``most_in_task`` rows are each handled in one task; larger ones are ranked
+    by many. Both ways are exact.
+    """
+    rows = rows.select(F.col(group).alias("_g"), *values).where("_g IS NOT NULL")
+    sizes = rows.groupBy("_g").count()
+    large = written_once(sizes.where(F.col("count") > most_in_task).select("_g"), "large-groups")
+    if large.isEmpty():
+        return _medians_in_place(rows, values)
+    usual, hot = rows.join(large, "_g", "left_anti"), rows.join(large, "_g", "left_semi")
+    return _medians_in_place(usual, values).unionByName(_medians_by_ranking(hot, values), allowMissingColumns=True)
+
+
 def live_measures(fact: DataFrame) -> DataFrame:
     """Live inventory rows with their source codes and measures: what all features are made of."""
     return fact.where(F.col("is_deleted") == 0).select(
