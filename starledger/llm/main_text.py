@@ -4,13 +4,15 @@ The first pass decides blocks by what stands in them: mostly links, or a menu, f
 advert or comment section, is boilerplate; enough text with the density of function words
 that running prose has is content. Short blocks and blocks with few function words stay
 open; in a language whose function words aren't known, length alone decides. The second pass
-gives an open block the label of its nearest decided neighbour.
+gives an open block the label of its nearest decided neighbour. If the page marks its article,
+both passes run over the article alone, where links only speak for themselves.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -42,16 +44,24 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark
 UNREAD = frozenset("script style template noscript svg math head title iframe object canvas".split())
 #: What a head can contain; anything else ends it.
 IN_HEAD = frozenset("title base link meta style script noscript template".split())
-#: Elements whose end tag is often left out: the next one ends them.
-ITEMS = frozenset("li dt dd td th tr".split())
-BOILERPLATE = frozenset("nav footer aside form button select textarea dialog menu".split())
-#: Words in a class or id that mark an element as boilerplate.
+#: Elements whose end tag is often left out: which ones the next such element ends, and what those can't reach out of.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}), "option": ({"option"}, {"select"}),
+}
+BOILERPLATE = frozenset("nav footer aside button select textarea dialog menu".split())
+#: Words that a class name or id of boilerplate consists of, ...
 MARKS = frozenset(
     """
     ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header menu
     nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+#: ... and those that may stand beside them: ``site-footer`` is one, ``has-sidebar`` and ``social-science`` aren't.
+PLACES = frozenset(
+    "area bar block bottom box buttons container content form global icons left links list main media modal page posts primary right secondary section site "
+    "signup text top wrap wrapper".split()
+)
 
 
 @dataclass
@@ -63,40 +73,72 @@ class Block:
     in_article: bool = False
     is_doubtful: bool = False  #: in an article inside an element whose class or id marks it as boilerplate
     is_boilerplate: bool = False
+    in_form: bool = False
     is_heading: bool = False
 
 
+def is_marked(name: str) -> bool:
+    """Whether a class name or id says that its element is boilerplate."""
+    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) - {""}
+    return bool(words & MARKS) and words <= MARKS | PLACES
+
+
 class BlockParser(HTMLParser):
     """Cuts a page into blocks; repairs what browsers repair (missing end tags, stray ones)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []  # open elements and what they are: unread, boilerplate, marked, article or nothing
+        self.open: list[tuple[str, frozenset[str]]] = []  # open elements, and what holds inside each
+        self.counts: Counter[str] = Counter()  # open elements by name
         self.blocks = [Block()]
         self.link: int | None = None  # how many elements were open where the open link began
         self.in_paragraph = self.link_in_paragraph = False
 
+    @property
+    def inside(self) -> frozenset[str]:
+        return self.open[-1][1] if self.open else frozenset()
+
+    def _close(self, length: int) -> None:
+        """Leave only so many elements open."""
+        self.counts.subtract(name for name, _ in self.open[length:])
+        del self.open[length:]
+
+    def _close_last(self, names: set[str], limits: set[str] = frozenset()) -> bool:
+        """Close the last open element of one of these names, unless one of the limits was opened after it."""
+        if any(self.counts[name] > 0 for name in names):
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i][0] in names:
+                    self._close(i)
+                    return True
+                if self.open[i][0] in limits:
+                    break
+        return False
+
     def _role(self, tag: str, attributes: list[tuple[str, str | None]]) -> str:
+        """What an element says about its contents: unread, article, form, boilerplate, marked or nothing."""
         named = {k: v or "" for k, v in attributes}
-        marks = set(re.split(r"[^a-z]+", f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".lower()))
+        names = [name for name in (*named.get("class", "").split(), named.get("id"), named.get("role")) if name]
         if tag in UNREAD or "hidden" in named:
             return "unread"
         if tag in ("article", "main") or named.get("role") == "main":
-            return "boilerplate" if "comment" in marks else "article"
-        in_article = any(role == "article" for _, role in self.open)
-        if tag in BOILERPLATE or tag == "header" and not in_article:
+            return "boilerplate" if any("comment" in name.lower() and is_marked(name) for name in names) else "article"
+        if tag in BOILERPLATE or tag == "header" and "article" not in self.inside:
             return "boilerplate"
-        if marks & MARKS and tag not in ("html", "body") and not in_article:
-            return "marked"
-        return "marked" if marks & (MARKS - {"header"}) and tag not in INLINE | {"html", "body"} else ""
+        if tag == "form":
+            return "form"
+        if tag in ("html", "body") or not any(map(is_marked, names)):
+            return ""
+        if "article" in self.inside and (tag in INLINE or all(name.lower() == "header" for name in names if is_marked(name))):
+            return ""
+        return "marked"
 
     def _begin_block(self, tag: str = "") -> None:
-        roles = [role for _, role in self.open if role]
-        around = roles[: roles.index("article")] if "article" in roles else []
+        inside = self.inside
         new = Block(
-            in_article="article" in roles,
-            is_doubtful="marked" in around,
-            is_boilerplate="boilerplate" in roles or "marked" in roles[len(around) :],
+            in_article="article" in inside,
+            is_doubtful="article" in inside and "marked" in inside,
+            is_boilerplate=bool(inside & {"boilerplate", "marked in article"}) or "marked" in inside and "article" not in inside,
+            in_form="form" in inside,
             is_heading=bool(re.fullmatch("h[1-6]", tag)),
         )
         if self.blocks[-1].parts:
@@ -104,17 +146,10 @@ class BlockParser(HTMLParser):
         else:
             self.blocks[-1] = new
 
-    def _end_head(self) -> None:
-        heads = [i for i, (name, _) in enumerate(self.open) if name == "head"]
-        if heads:
-            del self.open[heads[0] :]
-
     def _end_link(self, tag: str) -> None:
         """Close a link that was left open when the block around it ends, at the start or end of the block-level ``tag``."""
-        if self.link is not None and tag not in INLINE:
-            next_item = tag in ITEMS and len(self.open) == self.link > 0 and self.open[-1][0] in ITEMS
-            if self.link_in_paragraph or len(self.open) < self.link or next_item:
-                self.link = None
+        if self.link is not None and tag not in INLINE and (self.link_in_paragraph or len(self.open) < self.link):
+            self.link = None
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -122,7 +157,9 @@ class BlockParser(HTMLParser):
         if tag in VOID - {"hr"}:
             return
         if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
-            self._end_head()
+            self._close_last({"head"})
+        if tag in ENDS:
+            self._close_last(*ENDS[tag])
         self._end_link(tag)
         if tag not in INLINE:
             self.in_paragraph = tag == "p"
@@ -130,7 +167,9 @@ class BlockParser(HTMLParser):
             self.link, self.link_in_paragraph = len(self.open), self.in_paragraph
         role = self._role(tag, attributes)
         if tag not in INLINE | {"p", "hr"} or role:
-            self.open.append((tag, role))
+            says = "marked in article" if role == "marked" and "article" in self.inside else role
+            self.open.append((tag, self.inside | {says} if says else self.inside))
+            self.counts[tag] += 1
         if tag not in INLINE or role:
             self._begin_block(tag)
 
@@ -140,9 +179,7 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.link = None
-        ends = [i for i, (name, _) in enumerate(self.open) if name == tag]
-        if ends:
-            del self.open[ends[-1] :]
+        ends = self._close_last({tag})
         self._end_link(tag)
         self.in_paragraph = self.in_paragraph and tag in INLINE
         if ends or tag not in INLINE:
@@ -150,9 +187,9 @@ class BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
-            self._end_head()
+            self._close_last({"head"})
             self._begin_block()
-        if any(role == "unread" for _, role in self.open):
+        if "unread" in self.inside:
             return
         self.blocks[-1].parts.append(data)
         if self.link is not None:
@@ -171,6 +208,13 @@ def _settle_doubtful(blocks: list[tuple[str, Block]]) -> None:
         block.is_boilerplate |= block.is_doubtful and inside <= outside
 
 
+def _settle_forms(blocks: list[tuple[str, Block]]) -> None:
+    """A form is boilerplate, unless it wraps the page: then most of the page's text stands in it."""
+    inside, outside = (sum(len(text) - b.linked for text, b in blocks if b.in_form == side and not b.is_boilerplate) for side in (True, False))
+    for _, block in blocks:
+        block.is_boilerplate |= block.in_form and inside <= outside
+
+
 def _first_pass(blocks: list[tuple[str, Block]]) -> list[bool | None]:
     """For each block content, boilerplate, or None while it is open."""
     decided: list[bool | None] = []
@@ -215,8 +259,14 @@ def extract(html: str) -> str:
     parser.close()
     blocks = [(text, b) for b in parser.blocks if (text := " ".join("".join(b.parts).split()))]
     _settle_doubtful(blocks)
-    if any(b.in_article and not b.is_boilerplate for _, b in blocks):  # the page says where its article is
-        labels = [b.in_article and not b.is_boilerplate and b.linked <= MOST_LINKED * len(text.replace(" ", "")) for text, b in blocks]
+    _settle_forms(blocks)
+    article = [(text, b) for text, b in blocks if b.in_article and not b.is_boilerplate]
+    if article:  # the page says where its article is
+        decided = _first_pass(article)
+        by_prose = _second_pass(article, [label or None for label in decided])
+        has_prose = True in decided  # if not, what is marked as the article is taken as such
+        labels = [own is not False and (near or not has_prose) for own, near in zip(decided, by_prose)]
+        blocks = article
     else:
         labels = _second_pass(blocks, _first_pass(blocks))
     return "\n".join(text for (text, _), label in zip(blocks, labels, strict=True) if label)

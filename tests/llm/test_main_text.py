@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from starledger.llm.main_text import extract, main_text
 from pyspark.sql import functions as F
 
@@ -69,6 +71,36 @@ def test_links_without_end_tag():
     assert extract(f'<article><a href="/x"><p>{PROSE}</p><p>{PROSE}</p></a><p>Own text</p></article>') == "Own text"
 
 
+def test_names_that_only_resemble_boilerplate():
+    for attributes in ('class="post comment-enabled"', 'class="post has-comment-form"', 'class="social-science"'):
+        assert extract(f"<article {attributes}><p>{PROSE}</p></article>") == PROSE
+    inner = f'<div class="entry social-science"><p>{PROSE}</p></div><section id="related-work"><h2>Related work</h2><p>{PROSE}</p></section>'
+    assert extract(f"<article>{inner}</article>") == f"{PROSE}\nRelated work\n{PROSE}"
+    for name in ("site-footer", "cookieNotice", "comments-area", "ad_banner", "share-buttons top"):
+        assert extract(f'<article><p>{PROSE}</p><div class="{name}"><p>{PROSE}</p></div></article>') == PROSE
+
+
+def test_forms():
+    for inner in (f"<p>{PROSE}</p>", f"<article><p>{PROSE}</p></article>"):
+        page = f'<form id="aspnetForm"><nav>Menu</nav><input type="hidden" name="state">{inner}<footer>{PROSE}</footer></form>'
+        assert extract(page) == PROSE
+    assert extract(f"<article><p>{PROSE}</p><form><label>Your name</label><input><button>Send</button></form></article>") == PROSE
+    assert extract("<form><label>Name</label><input><label>Password</label><input></form>") == ""
+
+
+def test_links_in_an_article_speak_for_themselves():
+    link = '<p><a href="/x">Read on in this place</a></p>'
+    assert extract(f"<article><p>{PROSE}</p>{link}<p>Ti.</p>{link}</article>") == f"{PROSE}\nTi."
+
+
+def test_open_cells_and_items_take_linear_time():
+    started = time.process_time()
+    cells = extract("<article><table>" + "<tr><td>one<td>two" * 10_000 + "</table></article>")
+    items = extract("<article><ul>" + "<li>one<ul><li>two</ul>" * 10_000 + "</ul></article>")
+    assert cells == items == "\n".join(["one", "two"] * 10_000)
+    assert time.process_time() - started < 3
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain", "<article>", "<article>a</div>b</article>c", "<p>&#0;&bogus;</p>", "<" * 50, "<script>x", "<article>" + "<div>" * 3000 + "deep"]
     found = spark.createDataFrame([(p,) for p in pages], "html string").select(main_text(F.col("html"))).collect()
