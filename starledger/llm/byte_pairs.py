@@ -16,7 +16,7 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, cached_property
 
 import numpy as np
@@ -31,8 +31,11 @@ from pyspark.sql import types as T
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts are encoded in runs of about this many characters, so that their words share a trie.
 RUN_CHARS = 1 << 20
-#: Known pieces, and pairs of tokens, are forgotten when there are more than this, to bound memory.
-MOST_PIECES, MOST_PAIRS = 500_000, 300_000
+#: So many encoded words and pairs of tokens are remembered at most, to bound memory.
+MOST_WORDS, MOST_PAIRS = 800_000, 300_000
+
+#: Long words are encoded in steps of so many bytes, which bounds the depth of recursion.
+DEEPEST = 200
 
 
 def default_vocabulary() -> str:
@@ -79,65 +82,54 @@ class Vocabulary:
         return Encoder(self)
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece, and each different piece once.
+class Recent:
+    """Remembers what was learnt lately, up to ``most`` entries; what was not asked for since the last half of them goes first."""
 
-    ``_encode_pieces`` of a subclass gives the token ids of texts without special tokens.
-    """
+    def __init__(self, most: int) -> None:
+        self.most, self.now, self.before = most, {}, {}
 
-    odd_space = staticmethod(re.compile(r" (?:\s|$)").search)
+    def lookup(self, keys: set[str], learn: Callable[[list[str]], Iterable[bytes]]) -> dict[str, bytes]:
+        """A dictionary that holds all of ``keys``; ``learn`` gives the values of those that aren't known."""
+        missing = keys - self.now.keys()
+        if len(self.now) + len(missing) > self.most // 2:
+            self.before, self.now, missing = self.now, {}, keys
+        known = missing & self.before.keys()
+        self.now.update((key, self.before[key]) for key in known)
+        new = list(missing - known)
+        self.now.update(zip(new, learn(new), strict=True))
+        return self.now
 
-    def __init__(self, special: dict[str, int]) -> None:
-        self.special = special
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
-        self.words = regex.compile(WORDS)
-        self.after_space: dict[str, bytes] = {}
-        self.bare: dict[str, bytes] = {}
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        raise NotImplementedError
+class TextEncoder:
+    """Encodes texts of which special tokens are cut out first.
 
-    def _learn(self, bare: set[str], after_space: set[str]) -> None:
-        if len(self.bare) + len(self.after_space) > MOST_PIECES:
-            self.bare, self.after_space = {}, {}
-        bare, after_space = list(bare - self.bare.keys()), list(after_space - self.after_space.keys())
-        encoded = self._encode_pieces(bare + [" " + piece for piece in after_space])
-        self.bare.update(zip(bare, encoded, strict=False))
-        self.after_space.update(zip(after_space, encoded[len(bare) :], strict=True))
+    ``_encode_plain`` of a subclass gives the token ids of texts without special tokens.
+    """
 
-    def _pieces(self, text: str) -> tuple[list[str], list[str]]:
-        """Pieces that can be encoded alone: some as they are, then some that each follow a space.
+    def __init__(self, special: dict[str, int]) -> None:
+        self.special = special
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
 
-        A space that no other white space follows always begins a word, so such a text can
-        simply be split at its spaces.
-        """
-        if self.odd_space(text):
-            return self.words.findall(text), []
-        first, *rest = text.split(" ")
-        return [first], rest
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            parts = self.cut.split(text) if self.special and any(s in text for s in self.special) else [text]
-            split.append([self.special[p] if i % 2 else self._pieces(p) for i, p in enumerate(parts)])
-        pieces = [p for parts in split for p in parts if isinstance(p, tuple)]
-        self._learn({x for bare, _ in pieces for x in bare}, {x for _, spaced in pieces for x in spaced})
-        bare, after_space = self.bare.__getitem__, self.after_space.__getitem__
-        ids = lambda p: b"".join([*map(bare, p[0]), *map(after_space, p[1])]) if isinstance(p, tuple) else p.to_bytes(4, "little")
-        return [b"".join(map(ids, parts)) for parts in split]
+        parts = [self.cut.split(text) if self.special and any(s in text for s in self.special) else [text] for text in texts]
+        plain = iter(self._encode_plain([part for own in parts for part in own[::2]]))
+        return [b"".join(self.special[p].to_bytes(4, "little") if i % 2 else next(plain) for i, p in enumerate(own)) for own in parts]
 
 
-class Encoder(PieceEncoder):
-    """Encodes pieces by a walk of the trie of their words."""
+class Encoder(TextEncoder):
+    """Encodes the different words of many texts by a walk of their trie."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__(vocabulary.special)
         self.tokens = vocabulary.tokens
         self.rank = {(a, b): rank for rank, (a, b, _) in enumerate(vocabulary.merges)}
         self.parts = {whole: (rank, a, b) for rank, (a, b, whole) in enumerate(vocabulary.merges)}
-        self.apart = cache(self._stay_apart)
+        self.words = regex.compile(WORDS)
+        self.apart, self.known_words = cache(self._stay_apart), Recent(MOST_WORDS)
         special = set(self.special.values())
         self.ids: dict[bytes, int] = {}
         for i, token in enumerate(self.tokens):  # a token is reached only if nothing else merges first between its parts
@@ -171,33 +163,44 @@ class Encoder(PieceEncoder):
             found.update(n for n in range(1, len(ending)) if ending[-n:] in self.ids)
         return {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
 
-    def _encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Encode distinct words by a depth-first walk of their trie."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode distinct words by a depth-first walk of their trie.
+
+        The last token of a prefix is found when a longer prefix or a word asks for it, and
+        kept for as long as the walk stays below that prefix.
+        """
         ids, apart, by_ending, sizes = self.ids, self.apart, self.sizes, [len(t) for t in self.tokens]
-        encoded, path, last = {}, b"", []  # last[i]: the last token of path[: i + 1]
-        for word, name in sorted((w.encode(), w) for w in words):
-            shared = len(os.path.commonprefix((path, word)))
-            del last[shared:]
-            for end in range(shared + 1, len(word) + 1):
-                ending = word[max(end - 3, 0) : end]
+        encoded, path, last = {}, b"", [None]  # last[i]: the last token of path[:i], once known
+
+        def last_token(end: int) -> int:
+            token = last[end]
+            if token is None:
+                ending = path[max(end - 3, 0) : end]
                 for size in by_ending.get(ending) or by_ending.get(ending[1:]) or (1,):
-                    token = ids.get(word[end - size : end]) if size <= end else None
-                    if token is not None and (size == end or apart(last[end - size - 1], token)):
-                        last.append(token)
+                    token = ids.get(path[end - size : end]) if size <= end else None
+                    if token is not None and (size == end or apart(last[end - size] or last_token(end - size), token)):
                         break
+                last[end] = token
+            return token
+
+        for word, name in sorted((w.encode(), w) for w in words):
+            shared = len(os.path.commonprefix((path, word)))
             path, found, end = word, [], len(word)
+            last[shared + 1 :] = [None] * (end - shared)
+            for before in range(shared + DEEPEST, end, DEEPEST):
+                last_token(before)
             while end:
-                found.append(last[end - 1])
-                end -= sizes[last[end - 1]]
+                found.append(last_token(end))
+                end -= sizes[found[-1]]
             encoded[name] = as_bytes(reversed(found))
-        return encoded
+        return [encoded[word] for word in words]
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
         if self.apart.cache_info().currsize > MOST_PAIRS:
             self.apart.cache_clear()
-        cuts = [self.words.findall(piece) for piece in pieces]
-        encoded = self._encode_words({word for words in cuts for word in words})
-        return [b"".join(map(encoded.__getitem__, words)) for words in cuts]
+        split = [self.words.findall(text) for text in texts]
+        encoded = self.known_words.lookup(set().union(*split), self._encode_words).__getitem__
+        return [b"".join(map(encoded, words)) for words in split]
 
 
 def in_runs(texts: Iterable[str | None]) -> Iterator[list[str]]:
@@ -230,14 +233,30 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
     return token_ids(text)
 
 
+def _text_of(tokens: list[bytes], ids: bytes) -> str:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def decode(spark: SparkSession, ids: Column, path: str) -> Column:
     """The text of token ids as ``encode`` gives them, special tokens included. Null stays null."""
     tokens = spark.sparkContext.broadcast(Vocabulary(path).tokens)
 
     @F.arrow_udf(T.StringType())
     def text(batch: pa.Array) -> pa.Array:
-        token = tokens.value.__getitem__
-        joined = (None if x.as_py() is None else b"".join(map(token, np.frombuffer(x.as_py(), "<u4").tolist())) for x in batch)
-        return pa.array([None if b is None else b.decode("utf-8", "replace") for b in joined], pa.string())
+        return pa.array([None if x.as_py() is None else _text_of(tokens.value, x.as_py()) for x in batch], pa.string())
 
     return text(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, path: str) -> Column:
+    """A struct of a text's token ids (``ids``) and the text decoded from them (``decoded``), in one pass."""
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(path))
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = vocabulary.value.encoder, vocabulary.value.tokens
+        for batch in batches:
+            ids = pa.array([ids for run in in_runs(t.as_py() for t in batch) for ids in encoder.encode(run)], pa.binary())
+            yield pa.StructArray.from_arrays([ids, pa.array((_text_of(tokens, x.as_py()) for x in ids), pa.string())], ["ids", "decoded"])
+
+    return both(text)

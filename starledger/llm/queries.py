@@ -56,9 +56,8 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_encoding(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = vocabulary or byte_pairs.default_vocabulary()
-    docs = _read(spark, folder, "documents").select("doc_id", byte_pairs.encode(spark, F.col("text"), path).alias("ids"))
-    decoded = docs.withColumn("decoded", byte_pairs.decode(spark, F.col("ids"), path))
-    return decoded.select(
+    docs = _read(spark, folder, "documents").select("doc_id", byte_pairs.round_trip(spark, F.col("text"), path).alias("both"))
+    return docs.select("doc_id", "both.*").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

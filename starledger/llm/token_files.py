@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.byte_pairs import WORDS, PieceEncoder, Vocabulary, as_bytes, in_runs
+from starledger.llm.byte_pairs import WORDS, TextEncoder, Vocabulary, in_runs
 from starledger.sources.extracts import written_once
 
 #: A block ends with the document that brings it to so many tokens.
@@ -35,20 +35,19 @@ DOCUMENTS = "part int, first_token long, n_tokens long, keys array<long>, sizes
 UNPACKED, BLOCKS = f"{DOCUMENTS}, ids binary", f"{DOCUMENTS}, bits binary, positions array<long>"
 
 
-class MergeEncoder(PieceEncoder):
-    """Encodes new pieces with tiktoken, which needs a fraction of the tokenizers library's time for the same merges."""
+class MergeEncoder(TextEncoder):
+    """Encodes texts with tiktoken, which needs a fraction of the tokenizers library's time for the same merges."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__(vocabulary.special)
         merged = [whole for _, _, whole in vocabulary.merges]
         single = [i for i, token in enumerate(vocabulary.tokens) if len(token) == 1]
-        self.ids = single + merged  # tiktoken numbers tokens in the order of their merges
+        self.ids = np.array(single + merged, "<u4")  # tiktoken numbers tokens in the order of their merges
         ranks = {vocabulary.tokens[i]: rank for rank, i in enumerate(self.ids)}
         self.library = tiktoken.Encoding("merges", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        encode, own_id = self.library.encode_ordinary, self.ids.__getitem__
-        return [as_bytes(map(own_id, encode(piece))) for piece in pieces]
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        return [self.ids[self.library.encode_to_numpy(text)].tobytes() for text in texts]
 
 
 class StoredVocabulary:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starledger.llm.byte_pairs import Encoder, Vocabulary, decode, default_vocabulary, encode
+from starledger.llm import byte_pairs
+from starledger.llm.byte_pairs import Encoder, Vocabulary, decode, default_vocabulary, encode, round_trip
 
 PARTS = [
     "a", "b", "the", "ing", " ", "  ", "\n", "\t", "\x00", "\x1c", "\x85", "\xa0", " ", "é", "é", "ß", "İ", "²", "Ⅷ", "٣", "中文", "한",
@@ -42,5 +43,14 @@ def test_round_trip_in_spark(spark, library):
     for i, text in enumerate(texts):
         assert np.frombuffer(bytes(rows[i].t), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
         assert rows[i].back == (text or "")
+    both = docs.select("doc_id", round_trip(spark, F.col("text"), path).alias("both")).select("doc_id", "both.*")
+    assert {r.doc_id: (r.ids, r.decoded) for r in both.collect()} == {i: (r.t, r.back) for i, r in rows.items()}
     assert docs.limit(0).select(encode(spark, F.col("text"), path)).count() == 0
     assert docs.limit(1).select(decode(spark, F.lit(None).cast("binary"), path)).first()[0] is None
+
+
+def test_what_is_forgotten_is_learnt_again(library, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MOST_WORDS", 6)
+    encoder = Encoder(Vocabulary(default_vocabulary()))
+    for text in ["one two three", "four five six seven eight nine", "one nine", "two " * 5, ""]:
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
