@@ -7,7 +7,9 @@ transaction. Bounded dimensions (calendar, companies, components) are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions import clean_text, round_to, safe_divide
@@ -115,6 +117,40 @@ def spend_by_family_component(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stock_spend_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly stock spend by company, item family and cost component, with every subtotal.
+
+    Spend and items are counted in one pass for all eight levels. A totalled column is NULL and
+    its flag 1; where the flag is 0, NULL is a value like others. The year before is compared
+    cell by cell. The fact is summed per item first, so what is multiplied by the levels no
+    longer holds transactions.
+    """
+    wh = Warehouse(spark, folder)
+    live = wh.fct_inventory_cost.where("is_deleted = 0")
+    calendar = F.broadcast(wh.dim_date.select("date_key", "fiscal_year"))
+    per_item = live.join(calendar, live["txn_date_key"] == calendar["date_key"]).groupBy(
+        "fiscal_year", "company_key", "item_key", "source_item_code", "cost_component_key"
+    ).agg(F.sum("transaction_amount").alias("_spend"))
+    families = wh.dim_item.groupBy("item_key").agg(F.min("item_family").alias("item_family"))
+    components = wh.dim_cost_component.groupBy("cost_component_key").agg(F.min("cost_component_code").alias("cost_component_code"))
+    named = per_item.join(families, "item_key", "left").join(F.broadcast(components), "cost_component_key", "left")
+
+    cell = ["company_key", "item_family", "cost_component_code"]
+    flags = ["all_companies", "all_families", "all_components"]
+    levels = [["fiscal_year", *kept] for n in range(4) for kept in combinations(cell, n)]
+    totals = named.groupingSets(levels, "fiscal_year", *cell).agg(
+        *[F.grouping(c).cast("int").alias(flag) for c, flag in zip(cell, flags)],
+        F.sum("_spend").alias("spend"), F.count_distinct("source_item_code").alias("item_count"),
+    )
+    year_before = Window.partitionBy(*cell, *flags).orderBy("fiscal_year").rangeBetween(-1, -1)
+    compared = totals.withColumn("spend_last_year", F.max("spend").over(year_before))
+    last = F.col("spend_last_year")
+    return compared.select(
+        "fiscal_year", *cell, *flags, "spend", "item_count", "spend_last_year",
+        F.when(last != 0, 100 * (F.col("spend") - last) / last).alias("change_pct"),
+    )
+
+
 def employee_day_overbooking(spark: SparkSession, folder: str, limit: float = 24.0) -> DataFrame:
     """Employees whose live bookings on one reporting date add up to more than ``limit`` hours."""
     labour = Warehouse(spark, folder).fct_labour_hours
@@ -263,6 +299,29 @@ WHERE f.is_deleted = 0 AND f.txn_date_key IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
 
+STOCK_SPEND_STATEMENT_SQL = WAREHOUSE_SQL + """
+, named AS (
+    SELECT d.fiscal_year, f.company_key, i.item_family, c.cost_component_code, f.transaction_amount, f.source_item_code
+    FROM fct_inventory_cost f
+    JOIN dim_date d ON f.txn_date_key = d.date_key
+    LEFT JOIN (SELECT item_key, MIN(item_family) AS item_family FROM dim_item GROUP BY 1) i ON f.item_key = i.item_key
+    LEFT JOIN dim_cost_component c ON f.cost_component_key = c.cost_component_key
+    WHERE f.is_deleted = 0
+), totals AS (
+    SELECT fiscal_year, company_key, item_family, cost_component_code,
+           CAST(GROUPING(company_key) AS INTEGER) AS all_companies, CAST(GROUPING(item_family) AS INTEGER) AS all_families,
+           CAST(GROUPING(cost_component_code) AS INTEGER) AS all_components,
+           SUM(transaction_amount) AS spend, COUNT(DISTINCT source_item_code) AS item_count
+    FROM named GROUP BY fiscal_year, CUBE (company_key, item_family, cost_component_code)
+)
+SELECT t.*, p.spend AS spend_last_year,
+       CASE WHEN p.spend <> 0 THEN 100 * (t.spend - p.spend) / p.spend END AS change_pct
+FROM totals t LEFT JOIN totals p
+  ON p.fiscal_year = t.fiscal_year - 1 AND p.company_key IS NOT DISTINCT FROM t.company_key
+ AND p.item_family IS NOT DISTINCT FROM t.item_family AND p.cost_component_code IS NOT DISTINCT FROM t.cost_component_code
+ AND p.all_companies = t.all_companies AND p.all_families = t.all_families AND p.all_components = t.all_components
+"""
+
 EMPLOYEE_DAY_OVERBOOKING_SQL = WAREHOUSE_SQL + """
 SELECT company_key, employee_code, booked_date_key, round(SUM(work_hours), 4) AS total_hours,
        COUNT(*) AS bookings
