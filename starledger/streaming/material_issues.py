@@ -1,18 +1,21 @@
 """The current state of material issue lines, kept from a stream of changes.
 
 Changes arrive late, repeated and out of order. Each carries the whole line, so the one with
-the highest change number is the line's state, whenever it arrives. After every micro-batch
-the latest change of each line, deletions included, is written as a table; a replayed batch
-starts from the table before it and writes the same one again.
+the highest change number is the line's state, whenever it arrives. The latest change of each
+line, deletions included, is kept in buckets of lines. A micro-batch writes a new version of the
+buckets that its lines fall into and leaves the others; a replayed batch starts from the
+versions before it and writes the same ones again.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.staging import stg_material_issues
-from starledger.sources.extracts import list_folders, read_extract, read_stream, remove_own_folder, work_folder
+from starledger.sources.extracts import is_folder, list_folders, read_extract, read_stream, remove_own_folder, work_folder
 from starledger.sources.schemas import FEED_SCHEMAS
 
 
@@ -22,34 +25,45 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("line_id").agg(F.max_by(values, "change_no").alias("_latest")).select("line_id", "_latest.*")
 
 
-def run_material_issues(spark: SparkSession, folder: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def newest_version(spark: SparkSession, bucket: str, before: float = math.inf) -> str | None:
+    """The folder of a bucket's last version from a batch earlier than ``before``."""
+    versions = {int(path.rsplit("=", 1)[1]): path for path in list_folders(spark, bucket, "batch_id=")}
+    return versions.get(max((batch for batch in versions if batch < before), default=-1))
+
+
+def run_material_issues(spark: SparkSession, folder: str, state: str, files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """Take in every change file that is there now and return the latest change of each line.
 
-    ``state`` holds the stream's checkpoint and the table; a call with the same ``state``
-    goes on where the last one stopped.
+    ``state`` holds the stream's checkpoint and the buckets; a call with the same ``state`` (and
+    as many ``buckets``) goes on where the last one stopped.
     """
     entity = read_extract(spark, folder, "company_entity")
-    written: list[int] = []
-
-    def table(batch_id: int) -> str:
-        return f"{state}/lines-{batch_id:09d}"
+    lines = f"{state}/lines"
+    written: set[str] = set()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changes = stg_material_issues(batch, entity)
-        if batch_id > 0:
-            changes = changes.unionByName(batch.sparkSession.read.schema(changes.schema).parquet(table(batch_id - 1)))
-        latest_changes(changes).write.mode("overwrite").parquet(table(batch_id))
-        written.append(batch_id)
-        if batch_id - 2 in written:  # a replay needs the table before; older ones of this run can go
-            remove_own_folder(spark, table(batch_id - 2))
+        bucket = F.pmod(F.xxhash64("line_id"), F.lit(buckets)).cast("int")
+        touched = [f"{lines}/bucket={r.bucket}" for r in changes.select(bucket.alias("bucket")).distinct().collect()]
+        known = [path for b in touched if is_folder(spark, b) and (path := newest_version(spark, b, batch_id))]
+        if known:
+            changes = changes.unionByName(batch.sparkSession.read.schema(changes.schema).parquet(*known))
+        latest_changes(changes).withColumns({"bucket": bucket, "batch_id": F.lit(batch_id)}).repartition("bucket").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket", "batch_id").parquet(lines)
+        # a replay needs the versions just read; what this run wrote before them can go
+        for path in known:
+            for older in list_folders(spark, path.rsplit("/", 1)[0], "batch_id="):
+                if older in written and int(older.rsplit("=", 1)[1]) < int(path.rsplit("=", 1)[1]):
+                    remove_own_folder(spark, older)
+        written.update(path for b in touched if (path := newest_version(spark, b)))
 
     stream = read_stream(spark, folder, "material_issue_changes", FEED_SCHEMAS["material_issue_changes"], files_per_batch)
     query = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    tables = list_folders(spark, state, "lines-")
-    if not tables:
-        return stg_material_issues(spark.createDataFrame([], FEED_SCHEMAS["material_issue_changes"]), entity)
-    return spark.read.parquet(tables[-1])
+    nothing = stg_material_issues(spark.createDataFrame([], FEED_SCHEMAS["material_issue_changes"]), entity)
+    newest = [newest_version(spark, b) for b in list_folders(spark, lines, "bucket=")] if is_folder(spark, lines) else []
+    return spark.read.schema(nothing.schema).parquet(*newest) if newest else nothing
 
 
 def current_material_issues(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,22 @@ def test_latest_change_wins_in_any_order_and_batch(spark, sf0001, tmp_path):
     assert found == {k: (r.change_no, r.quantity, r.total_amount, r.is_deleted) for k, r in latest.items()}
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, sf0001, tmp_path):
+    changes = spark.read.parquet(f"{sf0001}/material_issue_changes.parquet")
+    spark.read.parquet(f"{sf0001}/company_entity.parquet").write.parquet(f"{tmp_path}/company_entity.parquet")
+    path, lines = f"{tmp_path}/material_issue_changes.parquet", tmp_path / "state" / "lines"
+    versions = lambda: {p.relative_to(lines).as_posix() for p in lines.glob("bucket=*/batch_id=*")}
+    changes.coalesce(1).write.parquet(path)
+    run_material_issues(spark, str(tmp_path), f"{tmp_path}/state")
+    before = versions()
+    assert len(before) == 64
+    one = changes.orderBy("line_id").limit(1).withColumns({"change_no": F.lit(99).cast("long"), "quantity": F.lit(-1.0)})
+    one.coalesce(1).write.mode("append").parquet(path)
+    after = run_material_issues(spark, str(tmp_path), f"{tmp_path}/state")
+    assert len(versions() - before) == 1 and before <= versions()
+    assert after.where("change_no = 99 and quantity = -1").count() == 1 and after.count() == changes.select("line_id").distinct().count()
+
+
 def test_no_changes_give_no_lines(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/company_entity.parquet").write.parquet(f"{tmp_path}/company_entity.parquet")
     spark.createDataFrame([], FEED_SCHEMAS["material_issue_changes"]).write.parquet(f"{tmp_path}/material_issue_changes.parquet")
