@@ -59,8 +59,11 @@ MARKS = frozenset(
 )
 #: ... and those that may stand beside them: ``site-footer`` is one, ``has-sidebar`` and ``social-science`` aren't.
 PLACES = frozenset(
-    "area bar block bottom box buttons container content form global icons left links list main media modal page posts primary right secondary section site "
-    "signup text top wrap wrapper".split()
+    """
+    area author bar block body bottom box buttons column container content desktop footer form global google group holder icons inner item items js left links
+    list main media message meta mobile modal outer overlay page panel placeholder posts primary region reply respond right row secondary section side signup
+    site slot static sticky text thread title top unit wp wrap wrapper x zone
+    """.split()
 )
 
 

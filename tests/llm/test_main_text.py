@@ -76,7 +76,7 @@ def test_names_that_only_resemble_boilerplate():
         assert extract(f"<article {attributes}><p>{PROSE}</p></article>") == PROSE
     inner = f'<div class="entry social-science"><p>{PROSE}</p></div><section id="related-work"><h2>Related work</h2><p>{PROSE}</p></section>'
     assert extract(f"<article>{inner}</article>") == f"{PROSE}\nRelated work\n{PROSE}"
-    for name in ("site-footer", "cookieNotice", "comments-area", "ad_banner", "share-buttons top"):
+    for name in ("site-footer", "cookieNotice", "comments-area", "ad_banner", "share-buttons top", "comment-thread", "ad-slot-300x250"):
         assert extract(f'<article><p>{PROSE}</p><div class="{name}"><p>{PROSE}</p></div></article>') == PROSE
 
 
