@@ -22,12 +22,15 @@ def repeats(rows: DataFrame, same: Sequence[str], time: str, within: str = "24 h
 
     A row at most ``within`` after the one before it belongs to the same run. One row per run
     of two rows or more: ``same``, first_at, last_at and ``copies``, the rows after the first.
+    Rows at the same time are counted before the timeline is sorted, so many exact copies are
+    one row there.
     """
     line = Window.partitionBy(*same).orderBy(time)
     gap = F.col(time) > F.lag(time).over(line) + F.expr(f"INTERVAL {within}")
-    runs = rows.select(*same, time, F.coalesce(gap, F.lit(False)).cast("int").alias("_new")).withColumn("_run", F.sum("_new").over(line))
+    moments = rows.groupBy(*same, time).agg(F.count(F.lit(1)).alias("_rows"))
+    runs = moments.withColumn("_new", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("_run", F.sum("_new").over(line))
     found = runs.groupBy(*same, "_run").agg(
-        F.min(time).alias("first_at"), F.max(time).alias("last_at"), (F.count(F.lit(1)) - 1).alias("copies")
+        F.min(time).alias("first_at"), F.max(time).alias("last_at"), (F.sum("_rows") - 1).alias("copies")
     )
     return found.where("copies > 0").drop("_run")
 
