@@ -6,9 +6,11 @@ All pairs of distinct fingerprints within ``RADIUS`` bits are found as follows.
 * Shards. The bits are cut into bands. Two fingerprints within the radius agree on at least
   ``agree`` of ``RADIUS + agree`` bands, so each fingerprint joins one shard for every choice
   of ``agree`` bands: close pairs always meet in a shard.
-* Vantage points. A shard too large for one task is split by Hamming distance from a point of
-  its own. By the triangle inequality, fingerprints within the radius lie in rings at most
-  ``RADIUS`` apart, so a fingerprint is compared in its own ring and visits the next few.
+* Vantage points. Within a shard, fingerprints are searched in a tree: each node halves its
+  members by Hamming distance from one of them, and by the triangle inequality a search
+  leaves out the half that is too far from it. A shard too large for one task is first split
+  into rings around a point of its own: fingerprints within the radius lie in rings at most
+  ``RADIUS`` apart, so a fingerprint is searched for in its own ring and visits the next few.
 
 Whole documents never move for this search, and exact copies count once.
 """
@@ -35,6 +37,8 @@ RADIUS = 4
 SEED = 42
 #: Most fingerprints that are compared with each other in one piece; larger shards are split.
 PIECE = 4096
+#: Most members of a tree node that are compared one by one.
+LEAF = 256
 
 
 def _fingerprints(texts: list[bytes]) -> np.ndarray:
@@ -114,16 +118,39 @@ def _pieces(shards: DataFrame, most: int) -> DataFrame:
     return placed.select("print", *shard, F.explode(visited).alias("p")).select("print", *shard, "p.ring", "p.piece", "p.visits")
 
 
+def _distance(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((one ^ many).view(np.uint64)).astype(np.int16)  # of signed numbers it would count the absolute value's bits
+
+
 def _near(one: np.ndarray, many: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((one ^ many).view(np.uint64)) <= RADIUS  # of signed numbers it would count the absolute value's bits
+    return _distance(one, many) <= RADIUS
+
+
+def _leaves(guests: np.ndarray, members: np.ndarray, guest: np.ndarray, member: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk the vantage-point tree of some members: which guests have to be compared with which members.
+
+    ``guest`` and ``member`` are positions. Every pair within ``RADIUS`` comes exactly once.
+    """
+    if len(guest) and len(member) > LEAF:
+        point = members[member[:1]]
+        of_member, of_guest = _distance(point, members[member]), _distance(point, guests[guest])
+        cut = np.int16(np.median(of_member))
+        inner = of_member <= cut
+        if not inner.all():
+            yield from _leaves(guests, members, guest[of_guest <= cut + RADIUS], member[inner])
+            yield from _leaves(guests, members, guest[of_guest > cut - RADIUS], member[~inner])
+            return
+    for at in range(0, len(guest), 512):
+        yield guest[at : at + 512], member
 
 
 def _group(members: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Components of a piece (a number for each member), and one link per member that joins a component."""
     group, links = np.full(len(members), -1), []
-    close = np.zeros(len(members), bool)
-    for at in range(0, len(members), 512):
-        close[at : at + 512] = np.count_nonzero(_near(members[at : at + 512, None], members[None, :]), axis=1) > 1
+    neighbours = np.zeros(len(members), np.int64)
+    for guest, member in _leaves(members, members, np.arange(len(members)), np.arange(len(members))):
+        neighbours[guest] += np.count_nonzero(_near(members[guest, None], members[None, member]), axis=1)
+    close = neighbours > 1  # each is near itself
     group[~close] = np.flatnonzero(~close)
     rest = np.flatnonzero(close)
     while len(rest):
@@ -168,9 +195,10 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             settled = settled or settle()
             members, group = settled
-            for at in range(0, len(part), 512):
-                guests = prints[part[at : at + 512]]
-                guest, member = np.nonzero(_near(guests[:, None], members[None, :]))
+            guests = prints[part]
+            for some, those in _leaves(guests, members, np.arange(len(guests)), np.arange(len(members))):
+                guest, member = np.nonzero(_near(guests[some, None], members[None, those]))
+                guest, member = some[guest], those[member]
                 _, once = np.unique(np.stack([guest, group[member]]), axis=1, return_index=True)
                 links += zip(guests[guest[once]].tolist(), members[member[once]].tolist(), strict=True)
         yield _as_links(links)

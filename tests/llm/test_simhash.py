@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
 from starledger.llm.components import components
-from starledger.llm.simhash import drop_near_copies, link_fingerprints, near_copies
+from starledger.llm.simhash import RADIUS, _leaves, _near, drop_near_copies, link_fingerprints, near_copies
 
 
 def fingerprint(text: str | None) -> int:
@@ -59,6 +60,23 @@ def test_every_close_pair_is_connected(spark, most):
     assert found == roots(nodes, close)
 
 
+def test_the_tree_finds_every_close_pair():
+    rng = random.Random(8)
+    centres = [rng.getrandbits(50) for _ in range(60)]  # equal upper bits, as in a shard
+    near = [c ^ sum(1 << b for b in rng.sample(range(50), rng.randint(1, 5))) for c in centres for _ in range(20)]
+    ring = [1 << a | 1 << b for a in range(50) for b in range(a)]  # all as far from zero
+    members = np.array(sorted({0, *centres, *near, *ring}), np.int64)
+    guests = members[::3] ^ 1
+    found, compared = set(), 0
+    for guest, member in _leaves(guests, members, np.arange(len(guests)), np.arange(len(members))):
+        compared += len(guest) * len(member)
+        at, of = np.nonzero(_near(guests[guest, None], members[None, member]))
+        found |= set(zip(guest[at].tolist(), member[of].tolist(), strict=True))
+    expected = {(i, j) for i, g in enumerate(guests.tolist()) for j, m in enumerate(members.tolist()) if (g ^ m).bit_count() <= RADIUS}
+    assert found == expected
+    assert compared < 0.8 * len(guests) * len(members)
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(500)]
