@@ -12,7 +12,7 @@ from starledger.operators.history import versions
 from starledger.plans import history
 from starledger.plans.warehouse import Warehouse
 from starledger.sources.schemas import FEED_SCHEMAS
-from starledger.streaming.material_issues import run_material_issues
+from starledger.streaming.material_issues import merges_from, run_material_issues
 
 JAN, FEB, MAR, APR = (dt.date(2024, m, 1) for m in (1, 2, 3, 4))
 
@@ -87,6 +87,19 @@ def test_a_small_batch_rewrites_only_its_buckets(spark, sf0001, tmp_path):
     assert after.where("change_no = 99 and quantity = -1").count() == 1 and after.count() == changes.select("line_id").distinct().count()
 
 
+def test_batches_do_not_rewrite_earlier_lines(spark, sf0001, tmp_path):
+    changes = spark.read.parquet(f"{sf0001}/material_issue_changes.parquet")
+    spark.read.parquet(f"{sf0001}/company_entity.parquet").write.parquet(f"{tmp_path}/company_entity.parquet")
+    changes.repartition(9, "line_id", "change_no").write.parquet(f"{tmp_path}/material_issue_changes.parquet")
+    found = run_material_issues(spark, str(tmp_path), f"{tmp_path}/state", buckets=2)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, run_material_issues(spark, sf0001, f"{tmp_path}/one-file").collect()), key=str)
+    runs = spark.read.parquet(f"{tmp_path}/state/lines").groupBy("batch_id").count().collect()
+    sizes = {r.batch_id: r["count"] for r in runs}
+    # the eighth batch has merged those before it, and the ninth left them alone
+    assert sizes.keys() == {7, 8} and sizes[8] < changes.count() / 4
+    assert [merges_from(n) for n in (0, 6, 7, 8, 15, 63, 64)] == [0, 6, 0, 8, 8, 0, 64]
+
+
 def test_no_changes_give_no_lines(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/company_entity.parquet").write.parquet(f"{tmp_path}/company_entity.parquet")
     spark.createDataFrame([], FEED_SCHEMAS["material_issue_changes"]).write.parquet(f"{tmp_path}/material_issue_changes.parquet")
