@@ -3,11 +3,10 @@ against the 28 days before it.
 
 The stream's state is tiny (one count per company and day), so it is kept as a table:
 each micro-batch is staged exactly like the warehouse fact, counted per company and
-reporting date, and its counts are written to their own partition ``batch_id=<n>``. A
-replayed micro-batch overwrites its own partition, so counts are exactly-once, and the
-checkpoint of the streaming query lets a stopped run resume where it left off. After
-every micro-batch the alerts are recomputed from all counts and rewritten, so they are
-current as soon as a batch is decided. Silent days still count as 0 because the series
+reporting date, added to the counts of the batch before and written to a partition
+``batch_id=<n>``. A replayed micro-batch overwrites its own partition, so counts are
+exactly-once, and the checkpoint of the streaming query lets a stopped run resume where it
+left off. After every micro-batch the alerts are recomputed and rewritten, so they are current as soon as a batch is decided. Silent days still count as 0 because the series
 is densified over the whole span rather than built from arriving rows.
 """
 
@@ -20,9 +19,10 @@ from starledger.operators import volume as V
 from starledger.operators.joins import attach_scalars, densify
 from starledger.operators.staging import stg_companies, stg_inventory
 from starledger.settings import DEFAULT_SETTINGS, Settings
-from starledger.sources.extracts import is_folder, read_extract, read_stream, work_folder
+from starledger.sources.extracts import read_extract, read_stream, read_totals, work_folder
 from starledger.sources.schemas import RAW_SCHEMAS
 
+COUNTS = "company_key int, txn_date date, row_count long"
 LIVE_COLUMNS = ["company_key", "txn_date", "row_count", "expected", "poisson_residual", "is_anomaly", "direction"]
 
 
@@ -55,24 +55,26 @@ def run_live_volume_monitor(
     folder: str,
     state: str,
     table: str = "inventory_cost_txn",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     settings: Settings = DEFAULT_SETTINGS,
     window: int = 28,
     threshold: float = 5.0,
 ) -> DataFrame:
     """Run the monitor over every extract file available now; return the scored series.
 
-    ``state`` holds the streaming checkpoint, the per-batch counts and the alerts; calling
+    ``state`` holds the streaming checkpoint, the counts and the alerts; calling
     again with the same ``state`` resumes and processes only new files.
     """
     entity = read_extract(spark, folder, "company_entity")
     counts_path, alerts_path = f"{state}/counts", f"{state}/alerts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_counts(batch, entity, settings)
-        counts.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
-        all_counts = batch.sparkSession.read.parquet(counts_path)
-        alerts = score_trailing(all_counts, window, threshold).where(F.col("is_anomaly"))
+        spark = batch.sparkSession
+        counts = read_totals(spark, counts_path, COUNTS, batch_id).unionByName(batch_counts(batch, entity, settings))
+        counts.groupBy("company_key", "txn_date").agg(F.sum("row_count").alias("row_count")).write.mode("overwrite").parquet(
+            f"{counts_path}/batch_id={batch_id}"
+        )
+        alerts = score_trailing(read_totals(spark, counts_path, COUNTS, batch_id + 1), window, threshold).where(F.col("is_anomaly"))
         alerts.write.mode("overwrite").parquet(alerts_path)
 
     stream = read_stream(spark, folder, table, RAW_SCHEMAS[table], files_per_batch)
@@ -83,12 +85,9 @@ def run_live_volume_monitor(
         .start()
     )
     query.awaitTermination()
-    counts = spark.read.schema("company_key int, txn_date date, row_count long")
-    if not is_folder(spark, counts_path):  # no file has arrived yet
-        return score_trailing(spark.createDataFrame([], "company_key int, txn_date date, row_count long"), window, threshold)
-    return score_trailing(counts.parquet(counts_path), window, threshold)
+    return score_trailing(read_totals(spark, counts_path, COUNTS), window, threshold)
 
 
 def live_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Scored daily series of the live monitor over the inventory extract of ``folder``."""
-    return run_live_volume_monitor(spark, folder, work_folder(spark, "live-volume"))
+    return run_live_volume_monitor(spark, folder, work_folder(spark, "live-volume"), files_per_batch=None)

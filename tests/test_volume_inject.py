@@ -98,6 +98,10 @@ def test_live_monitor_reads_extracts_of_several_files_and_resumes(spark, sf0001,
     found = run_live_volume_monitor(spark, str(tmp_path), state)
     expected = run_live_volume_monitor(spark, sf0001, f"{tmp_path}/one-file")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    # each batch carries on the counts of those before it, so only the last ones are read
+    last = max(int(p.name.split("=")[1]) for p in (tmp_path / "state" / "counts").glob("batch_id=*"))
+    counted, whole = (spark.read.parquet(f"{tmp_path}/{path}").agg(F.sum("row_count")).first()[0] for path in (f"state/counts/batch_id={last}", "one-file/counts"))
+    assert last == 4 and counted == whole
 
 
 def test_live_monitor_without_data_is_empty(spark, sf0001, tmp_path):
